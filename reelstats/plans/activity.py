@@ -1 +1,162 @@
-"""placeholder"""
+"""Activity over time: per day, per month, per session and per arrival day.
+
+Event time is ``rating_ts`` (seconds since 1970-01-01 UTC); arrival time is
+``received_at``. Days and months are UTC calendar units.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelstats.functions.columns import epoch_seconds, event_date, month_start
+from reelstats.operators.relations import known_films, mean
+from reelstats.sources.tables import Tables, tables
+
+SESSION_GAP_SECONDS = 1800
+LATE_AFTER_SECONDS = 3600
+
+DAY_SQL = "(DATE '1970-01-01' + CAST(floor(rating_ts / 86400) AS INTEGER))"
+MONTH_SQL = f"CAST(date_trunc('month', {DAY_SQL}) AS DATE)"
+
+
+def timed(ratings: DataFrame) -> DataFrame:
+    return ratings.where(F.col("rating_ts").isNotNull())
+
+
+def daily_rating_counts(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per UTC event day: rows, distinct viewers, distinct films and mean rating."""
+    ratings = timed(tables(spark, source).ratings)
+    return ratings.groupBy(event_date("rating_ts").alias("rating_date")).agg(
+        F.count(F.lit(1)).alias("view_count"),
+        F.countDistinct("user_id").alias("user_count"),
+        F.countDistinct("movie_id").alias("movie_count"),
+        F.avg("rating").alias("avg_rating"),
+    )
+
+
+DAILY_RATING_COUNTS_SQL = f"""
+SELECT {DAY_SQL} AS rating_date, COUNT(*) AS view_count, COUNT(DISTINCT user_id) AS user_count,
+       COUNT(DISTINCT movie_id) AS movie_count, AVG(rating) AS avg_rating
+FROM rating_log WHERE rating_ts IS NOT NULL GROUP BY 1
+"""
+
+
+def monthly_active_users(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Distinct viewers with a rating row per UTC calendar month."""
+    ratings = timed(tables(spark, source).ratings)
+    return ratings.groupBy(month_start("rating_ts").alias("month_start")).agg(
+        F.countDistinct("user_id").alias("active_users")
+    )
+
+
+MONTHLY_ACTIVE_USERS_SQL = f"""
+SELECT {MONTH_SQL} AS month_start, COUNT(DISTINCT user_id) AS active_users
+FROM rating_log WHERE rating_ts IS NOT NULL GROUP BY 1
+"""
+
+
+def user_sessions(spark: SparkSession, source: "str | Tables", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions per viewer: a new one starts after more than ``gap_seconds`` without a row.
+
+    Built on Spark's session windows. Each row opens a window of ``gap + 1``
+    seconds and overlapping windows merge, so whole-second gaps up to ``gap``
+    continue a session and longer ones split it. Sessions are first merged inside
+    each input partition, so a viewer with a large share of the rows reaches the
+    final merge as a few partial sessions per task, not as raw rows. Distinct
+    films are counted on the (viewer, session, film) rows of that aggregate.
+    """
+    ratings = timed(tables(spark, source).ratings).select(
+        "user_id", "movie_id", "rating_ts", F.timestamp_seconds("rating_ts").alias("event_time")
+    )
+    window = F.session_window("event_time", f"{gap_seconds + 1} seconds")
+    return ratings.groupBy("user_id", window.alias("session")).agg(
+        F.min("rating_ts").alias("session_start"),
+        F.max("rating_ts").alias("session_end"),
+        F.count(F.lit(1)).alias("view_count"),
+        F.countDistinct("movie_id").alias("movie_count"),
+    ).select("user_id", "session_start", "session_end", "view_count", "movie_count")
+
+
+USER_SESSIONS_SQL = """
+WITH o AS (
+  SELECT user_id, movie_id, rating_ts,
+         CASE WHEN rating_ts - lag(rating_ts) OVER (PARTITION BY user_id ORDER BY rating_ts) <= 1800 THEN 0 ELSE 1 END AS new
+  FROM rating_log WHERE rating_ts IS NOT NULL
+), s AS (
+  SELECT *, SUM(new) OVER (PARTITION BY user_id ORDER BY rating_ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o
+)
+SELECT user_id, MIN(rating_ts) AS session_start, MAX(rating_ts) AS session_end, COUNT(*) AS view_count,
+       COUNT(DISTINCT movie_id) AS movie_count
+FROM s GROUP BY user_id, sid
+"""
+
+
+def rater_monthly_cohorts(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Viewers grouped by the month of their first rating, counted per later active month.
+
+    The log is reduced to distinct (viewer, month) pairs, at most one per viewer
+    and month, before anything else.
+    """
+    ratings = timed(tables(spark, source).ratings)
+    active = ratings.select("user_id", month_start("rating_ts").alias("active_month")).distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("active_month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        active.join(cohorts, "user_id", "inner")
+        .groupBy("cohort_month", "active_month")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+        .join(sizes, "cohort_month", "inner")
+        .select("cohort_month", "active_month", "active_users", "cohort_size")
+    )
+
+
+RATER_MONTHLY_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, {MONTH_SQL} AS active_month FROM rating_log WHERE rating_ts IS NOT NULL),
+c AS (SELECT user_id, MIN(active_month) AS cohort_month FROM a GROUP BY user_id),
+z AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_month, a.active_month, COUNT(*) AS active_users, MAX(z.cohort_size) AS cohort_size
+FROM a JOIN c ON a.user_id = c.user_id JOIN z ON c.cohort_month = z.cohort_month
+GROUP BY 1, 2
+"""
+
+
+def late_arrival_report(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per UTC arrival day: rows, rows more than an hour after their event, largest delay."""
+    ratings = tables(spark, source).ratings
+    delay = epoch_seconds("received_at") - F.col("rating_ts")
+    return (
+        ratings.select(F.to_date("received_at").alias("arrival_date"), delay.alias("delay_seconds"))
+        .groupBy("arrival_date")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col("delay_seconds") > LATE_AFTER_SECONDS).alias("late_count"),
+            F.max("delay_seconds").alias("max_delay_seconds"),
+        )
+    )
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(received_at AS DATE) AS arrival_date, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) / 1000000.0 - rating_ts > 3600) AS late_count,
+       MAX(epoch_us(received_at) / 1000000.0 - rating_ts) AS max_delay_seconds
+FROM rating_log GROUP BY 1
+"""
+
+
+def movie_monthly_trend(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per catalogue film and UTC month: rows, ratings and mean rating."""
+    t = tables(spark, source)
+    ratings = known_films(timed(t.ratings), t.films)
+    return (
+        ratings.groupBy("movie_id", month_start("rating_ts").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("view_count"), F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+        .select("movie_id", "month_start", "view_count", "rating_count", mean().alias("avg_rating"))
+    )
+
+
+MOVIE_MONTHLY_TREND_SQL = f"""
+SELECT movie_id, {MONTH_SQL} AS month_start, COUNT(*) AS view_count, COUNT(rating) AS rating_count,
+       AVG(rating) AS avg_rating
+FROM rating_log WHERE rating_ts IS NOT NULL AND movie_id IN (SELECT movie_id FROM films) GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql, data_dir
-from reelstats.plans import activity, audience, catalog, quality, rankings, stats
+from reelstats.plans import activity, audience, catalog, ingest, quality, rankings, stats
 
 CASES = {
     "film_release_years": (catalog.film_release_years, catalog.FILM_RELEASE_YEARS_SQL, False),
@@ -39,6 +39,43 @@ CASES = {
 }
 
 
+CASES.update({
+    "movie_rating_stats": (stats.movie_rating_stats, stats.MOVIE_RATING_STATS_SQL, False),
+    "user_rating_stats": (stats.user_rating_stats, stats.USER_RATING_STATS_SQL, False),
+    "genre_rating_stats": (stats.genre_rating_stats, stats.GENRE_RATING_STATS_SQL, False),
+    "occupation_rating_stats": (stats.occupation_rating_stats, stats.OCCUPATION_RATING_STATS_SQL, False),
+    "release_year_rating_stats": (stats.release_year_rating_stats, stats.RELEASE_YEAR_RATING_STATS_SQL, False),
+    "genre_views_by_gender": (stats.genre_views_by_gender, stats.GENRE_VIEWS_BY_GENDER_SQL, False),
+    "genre_views_by_age_band": (stats.genre_views_by_age_band, stats.GENRE_VIEWS_BY_AGE_BAND_SQL, False),
+    "genre_views_per_occupation": (stats.genre_views_per_occupation, stats.GENRE_VIEWS_PER_OCCUPATION_SQL, False),
+    "user_genre_profile": (stats.user_genre_profile, stats.USER_GENRE_PROFILE_SQL, False),
+    "user_top_genre": (stats.user_top_genre, stats.USER_TOP_GENRE_SQL, False),
+    "gender_rating_gap": (stats.gender_rating_gap, stats.GENDER_RATING_GAP_SQL, False),
+    "rating_value_histogram": (stats.rating_value_histogram, stats.RATING_VALUE_HISTOGRAM_SQL, False),
+    "movie_popularity_percentiles": (
+        stats.movie_popularity_percentiles, stats.MOVIE_POPULARITY_PERCENTILES_SQL, False),
+    "daily_rating_counts": (activity.daily_rating_counts, activity.DAILY_RATING_COUNTS_SQL, False),
+    "monthly_active_users": (activity.monthly_active_users, activity.MONTHLY_ACTIVE_USERS_SQL, False),
+    "user_sessions": (activity.user_sessions, activity.USER_SESSIONS_SQL, False),
+    "rater_monthly_cohorts": (activity.rater_monthly_cohorts, activity.RATER_MONTHLY_COHORTS_SQL, False),
+    "late_arrival_report": (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL, False),
+    "movie_monthly_trend": (activity.movie_monthly_trend, activity.MOVIE_MONTHLY_TREND_SQL, False),
+    "data_quality_report": (quality.data_quality_report, quality.DATA_QUALITY_REPORT_SQL, False),
+    "orphan_ratings": (quality.orphan_ratings, quality.ORPHAN_RATINGS_SQL, False),
+    "duplicate_rating_pairs": (quality.duplicate_rating_pairs, quality.DUPLICATE_RATING_PAIRS_SQL, False),
+    "dedup_rating_log": (quality.dedup_rating_log, quality.DEDUP_RATING_LOG_SQL, False),
+    "latest_rating_per_pair": (quality.latest_rating_per_pair, quality.LATEST_RATING_PER_PAIR_SQL, False),
+    "unrated_movies": (quality.unrated_movies, quality.UNRATED_MOVIES_SQL, False),
+    "dat_file_line_counts": (ingest.dat_file_line_counts, ingest.DAT_FILE_LINE_COUNTS_SQL, False),
+    "parse_rating_lines": (ingest.parse_rating_lines, ingest.PARSE_RATING_LINES_SQL, False),
+    "parse_user_lines": (ingest.parse_user_lines, ingest.PARSE_USER_LINES_SQL, False),
+    "parse_movie_lines": (ingest.parse_movie_lines, ingest.PARSE_MOVIE_LINES_SQL, False),
+    "parse_occupation_lines": (ingest.parse_occupation_lines, ingest.PARSE_OCCUPATION_LINES_SQL, False),
+    "quarantine_malformed_lines": (ingest.quarantine_malformed_lines, ingest.QUARANTINE_MALFORMED_LINES_SQL, False),
+    "ingest_dat_files": (ingest.ingest_dat_files, ingest.INGEST_DAT_FILES_SQL, False),
+})
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, name, scale):
