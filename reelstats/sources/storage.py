@@ -14,6 +14,7 @@ Shared locations come from the session: ``reelstats.output.dir`` if set, else
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,17 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    In local mode every executor runs inside this process, so when nothing is
+    configured a fresh temporary folder is shared by construction and is set as
+    the checkpoint folder. On a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelstats-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by all executors")
     return root.rstrip("/")
@@ -90,6 +100,14 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def list_outputs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (the outputs written below it)."""
+    fs, jpath = _fs(spark, path.rstrip("/"))
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
 def publish_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Publish ``df`` and return the DataFrame of what was written."""
     version = publish(df, path, partition_by)

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 
+from oracle import assert_matches_sql, duck_for, rows_equal
 from reelstats.session import build_session
 from reelstats.sources.tables import Tables
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLE_NAMES = ("rating_log", "viewers", "films", "occupation_codes", "dat_lines")
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -59,44 +55,4 @@ def odd(spark):
     return Tables(spark, data_dir("odd"))
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, float) and math.isnan(value):
-        return "NaN"
-    return value
-
-
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def rows_equal(actual, expected, ordered: bool = False, rel: float = 1e-9) -> None:
-    """Assert two row lists hold the same rows, floats within ``rel``."""
-    a = [tuple(_norm(v) for v in r) for r in actual]
-    e = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
-    if not ordered:
-        a, e = sorted(a, key=_key), sorted(e, key=_key)
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_), (ra, re_)
-        for va, ve in zip(ra, re_):
-            if isinstance(va, float) and isinstance(ve, (float, int)) and not isinstance(ve, bool):
-                assert math.isclose(va, ve, rel_tol=rel, abs_tol=1e-9), (ra, re_)
-            else:
-                assert va == ve, (ra, re_)
-
-
-def assert_matches_sql(df, folder: str, sql: str, ordered: bool = False) -> None:
-    expected = duck_for(folder).execute(sql).fetchall()
-    rows_equal([tuple(r) for r in df.collect()], expected, ordered=ordered)
+__all__ = ["assert_matches_sql", "duck_for", "rows_equal", "data_dir"]

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
-from reelstats.plans import activity, audience, catalog, ingest, quality, rankings, stats
+from conftest import data_dir
+from oracle import assert_matches_sql
+from reelstats.plans import activity, audience, catalog, ingest, quality, rankings, reports, stats
 
 CASES = {
     "film_release_years": (catalog.film_release_years, catalog.FILM_RELEASE_YEARS_SQL, False),
@@ -73,6 +74,15 @@ CASES.update({
     "parse_occupation_lines": (ingest.parse_occupation_lines, ingest.PARSE_OCCUPATION_LINES_SQL, False),
     "quarantine_malformed_lines": (ingest.quarantine_malformed_lines, ingest.QUARANTINE_MALFORMED_LINES_SQL, False),
     "ingest_dat_files": (ingest.ingest_dat_files, ingest.INGEST_DAT_FILES_SQL, False),
+    "table_sizes_report": (reports.table_sizes_report, reports.TABLE_COUNTS_SQL, False),
+    "viewing_history_report": (reports.viewing_history_report, reports.VIEWING_HISTORY_REPORT_SQL, False),
+    "movie_rankings_report": (reports.movie_rankings_report, reports.MOVIE_RANKINGS_REPORT_SQL, True),
+    "gender_favourites_report": (reports.gender_favourites_report, reports.GENDER_FAVOURITES_REPORT_SQL, True),
+    "age_band_report": (reports.age_band_report, reports.AGE_BAND_REPORT_SQL, True),
+    "genre_count_report": (reports.genre_count_report, reports.GENRE_COUNT_REPORT_SQL, True),
+    "release_year_report": (reports.release_year_report, reports.RELEASE_YEAR_REPORT_SQL, True),
+    "year_genre_report": (reports.year_genre_report, reports.YEAR_GENRE_REPORT_SQL, True),
+    "occupation_genre_report": (reports.occupation_genre_report, reports.OCCUPATION_GENRE_REPORT_SQL, True),
 })
 
 
