@@ -61,12 +61,13 @@ def _new_version() -> str:
     return f"{VERSION_PREFIX}{now}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, tag: str = "") -> str:
     """Write ``df`` as a new complete version of the output at ``path``.
 
-    Returns the version folder. The write never touches earlier versions.
+    Returns the version folder. The write never touches earlier versions. A
+    ``tag`` (such as a stream batch id) is kept in the version name.
     """
-    target = f"{path.rstrip('/')}/{_new_version()}"
+    target = f"{path.rstrip('/')}/{_new_version()}{('-' + tag) if tag else ''}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -112,3 +113,44 @@ def publish_and_read(df: DataFrame, path: str, partition_by: list[str] | None =
     """Publish ``df`` and return the DataFrame of what was written."""
     version = publish(df, path, partition_by)
     return df.sparkSession.read.parquet(version)
+
+
+BATCH_PREFIX = "b-"
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write one stream batch's rows under ``path`` exactly once per batch id.
+
+    Each attempt writes its own folder ``b-<batch id>-<random>``; when an attempt
+    already completed for this batch id (a replay after a restart), nothing is
+    written. Readers take one completed attempt per batch id, so a batch that
+    failed half-way and was retried is counted once.
+    """
+    done = completed_batches(df.sparkSession, path)
+    if batch_id in done:
+        return done[batch_id]
+    target = f"{path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def completed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id to the first completed attempt folder under ``path``."""
+    found: dict[int, str] = {}
+    for name in list_outputs(spark, path):
+        if not name.startswith(BATCH_PREFIX):
+            continue
+        candidate = f"{path.rstrip('/')}/{name}"
+        marker, jmarker = _fs(spark, f"{candidate}/{SUCCESS_MARKER}")
+        batch_id = int(name[len(BATCH_PREFIX):].split("-", 1)[0])
+        if batch_id not in found and marker.exists(jmarker):
+            found[batch_id] = candidate
+    return found
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows appended under ``path``, one completed attempt per batch id."""
+    folders = sorted(completed_batches(spark, path).values())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
