@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_matches_sql
-from reelstats.plans import activity, audience, catalog, ingest, quality, rankings, reports, stats
+from reelstats.plans import activity, audience, catalog, enriched, ingest, quality, rankings, reports, similarity, stats
 
 CASES = {
     "film_release_years": (catalog.film_release_years, catalog.FILM_RELEASE_YEARS_SQL, False),
@@ -83,6 +83,9 @@ CASES.update({
     "release_year_report": (reports.release_year_report, reports.RELEASE_YEAR_REPORT_SQL, True),
     "year_genre_report": (reports.year_genre_report, reports.YEAR_GENRE_REPORT_SQL, True),
     "occupation_genre_report": (reports.occupation_genre_report, reports.OCCUPATION_GENRE_REPORT_SQL, True),
+    "enriched_ratings": (enriched.enriched_ratings, enriched.ENRICHED_RATINGS_SQL, False),
+    "movie_co_rating_pairs": (similarity.movie_co_rating_pairs, similarity.MOVIE_CO_RATING_PAIRS_SQL, False),
+    "similar_movies": (similarity.similar_movies, similarity.SIMILAR_MOVIES_SQL, False),
 })
 
 
