@@ -15,7 +15,7 @@ VALID_RATINGS = [1.0, 2.0, 3.0, 4.0, 5.0]
 RELEASE_YEAR_PATTERN = r"\(([0-9]{4})\)\z"
 
 # Postal codes: five ASCII digits, optionally "-" and four more.
-ZIP_PATTERN = r"^[0-9]{5}(-[0-9]{4})?$"
+ZIP_PATTERN = r"^[0-9]{5}(-[0-9]{4})?\z"
 
 SECONDS_PER_DAY = 86400
 
