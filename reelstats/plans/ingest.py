@@ -78,13 +78,13 @@ FROM dat_lines GROUP BY file_name
 """
 
 
-def _classified(spark: SparkSession, source: "str | Tables") -> DataFrame:
-    return dat_text.classify(tables(spark, source).dat_lines)
+def _classified(spark: SparkSession, source: "str | Tables", kind: str | None = None) -> DataFrame:
+    return dat_text.classify(tables(spark, source).dat_lines, kind)
 
 
 def parse_rating_lines(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Typed rating records of the delivered ratings files; blank and malformed lines left out."""
-    return dat_text.records(_classified(spark, source), "ratings")
+    return dat_text.parse_records(tables(spark, source).dat_lines, "ratings")
 
 
 PARSE_RATING_LINES_SQL = f"""
@@ -96,7 +96,7 @@ FROM ({CLASSIFIED_SQL}) WHERE kind = 'ratings' AND NOT blank AND reason IS NULL
 
 def parse_user_lines(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Typed user records of the delivered users files; blank and malformed lines left out."""
-    return dat_text.records(_classified(spark, source), "users")
+    return dat_text.parse_records(tables(spark, source).dat_lines, "users")
 
 
 PARSE_USER_LINES_SQL = f"""
@@ -108,7 +108,7 @@ FROM ({CLASSIFIED_SQL}) WHERE kind = 'users' AND NOT blank AND reason IS NULL
 
 def parse_movie_lines(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Typed movie records of the delivered movies files; blank and malformed lines left out."""
-    return dat_text.records(_classified(spark, source), "movies")
+    return dat_text.parse_records(tables(spark, source).dat_lines, "movies")
 
 
 PARSE_MOVIE_LINES_SQL = f"""
@@ -120,7 +120,7 @@ FROM ({CLASSIFIED_SQL}) WHERE kind = 'movies' AND NOT blank AND reason IS NULL
 
 def parse_occupation_lines(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Typed occupation records of the delivered occupations file."""
-    return dat_text.records(_classified(spark, source), "occupations", with_file=False)
+    return dat_text.parse_records(tables(spark, source).dat_lines, "occupations", with_file=False)
 
 
 PARSE_OCCUPATION_LINES_SQL = f"""
