@@ -6,7 +6,7 @@ Event time is ``rating_ts`` (seconds since 1970-01-01 UTC); arrival time is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import epoch_seconds, event_date, month_start
@@ -56,21 +56,40 @@ FROM rating_log WHERE rating_ts IS NOT NULL GROUP BY 1
 """
 
 
+SESSION_BUCKET_SECONDS = 3600
+HEAVY_VIEWER_ROWS = 1_000_000
+
+
 def user_sessions(spark: SparkSession, source: "str | Tables", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per viewer: a new one starts after more than ``gap_seconds`` without a row.
 
-    Built on Spark's session windows. Each row opens a window of ``gap + 1``
-    seconds and overlapping windows merge, so whole-second gaps up to ``gap``
-    continue a session and longer ones split it. Sessions are first merged inside
-    each input partition, so a viewer with a large share of the rows reaches the
-    final merge as a few partial sessions per task, not as raw rows. Distinct
-    films are counted on the (viewer, session, film) rows of that aggregate.
+    Viewers are split by volume. Viewers with more than ``HEAVY_VIEWER_ROWS``
+    rows (there are at most rows / HEAVY_VIEWER_ROWS of them, so their id list
+    is small enough to broadcast) go through :func:`bucketed_sessions`, which
+    never gathers one viewer's rows in one task. All other viewers use Spark's
+    session windows, which sort each viewer's rows in one task.
     """
-    ratings = timed(tables(spark, source).ratings).select(
-        "user_id", "movie_id", "rating_ts", F.timestamp_seconds("rating_ts").alias("event_time")
+    ratings = timed(tables(spark, source).ratings).select("user_id", "movie_id", "rating_ts")
+    heavy = (
+        ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > HEAVY_VIEWER_ROWS)
+        .select("user_id")
     )
-    window = F.session_window("event_time", f"{gap_seconds + 1} seconds")
-    return ratings.groupBy("user_id", window.alias("session")).agg(
+    light = window_sessions(ratings.join(F.broadcast(heavy), "user_id", "left_anti"), gap_seconds)
+    hot = bucketed_sessions(ratings.join(F.broadcast(heavy), "user_id", "left_semi"), gap_seconds)
+    return light.unionByName(hot)
+
+
+def window_sessions(ratings: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions with Spark's session windows.
+
+    Each row opens a window of ``gap`` seconds; a window starting no later than
+    the current session's end joins it, so a gap of exactly ``gap`` continues a
+    session and a longer one starts a new session.
+    """
+    rows = ratings.select("user_id", "movie_id", "rating_ts", F.timestamp_seconds("rating_ts").alias("event_time"))
+    window = F.session_window("event_time", f"{gap_seconds} seconds")
+    return rows.groupBy("user_id", window.alias("session")).agg(
         F.min("rating_ts").alias("session_start"),
         F.max("rating_ts").alias("session_end"),
         F.count(F.lit(1)).alias("view_count"),
@@ -78,6 +97,48 @@ def user_sessions(spark: SparkSession, source: "str | Tables", gap_seconds: int
     ).select("user_id", "session_start", "session_end", "view_count", "movie_count")
 
 
+def bucketed_sessions(ratings: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions built so that no step holds one viewer's rows in one place.
+
+    1. Rows collapse to distinct (viewer, second) points with their row counts.
+    2. Inside each (viewer, hour) bucket, at most 3600 points, a window splits
+       the points at gaps above the limit into pieces.
+    3. A window over each viewer's pieces (a few per active hour) chains pieces
+       whose gap is within the limit into sessions.
+    4. Rows find their session through their (viewer, second) point, and distinct
+       films are counted per session by ordinary aggregation.
+    """
+    points = ratings.groupBy("user_id", "rating_ts").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "bucket", F.floor(F.col("rating_ts") / SESSION_BUCKET_SECONDS)
+    )
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("rating_ts")
+    opens = F.coalesce(F.col("rating_ts") - F.lag("rating_ts").over(in_bucket) > gap_seconds, F.lit(True))
+    running = Window.partitionBy("user_id", "bucket").orderBy("rating_ts").rowsBetween(Window.unboundedPreceding, 0)
+    pointed = points.withColumn("opens", opens).withColumn("piece", F.sum(F.col("opens").cast("int")).over(running))
+    pieces = pointed.groupBy("user_id", "bucket", "piece").agg(
+        F.min("rating_ts").alias("start"), F.max("rating_ts").alias("end"), F.sum("rows").alias("rows")
+    )
+    by_user = Window.partitionBy("user_id").orderBy("start")
+    chained = pieces.withColumn(
+        "session_start",
+        F.max(F.when(F.coalesce(F.col("start") - F.lag("end").over(by_user) > gap_seconds, F.lit(True)), F.col("start")))
+        .over(by_user.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    sessions = chained.groupBy("user_id", "session_start").agg(
+        F.max("end").alias("session_end"), F.sum("rows").cast("bigint").alias("view_count")
+    )
+    point_session = pointed.join(chained.select("user_id", "bucket", "piece", "session_start"), ["user_id", "bucket", "piece"])
+    films = (
+        ratings.select("user_id", "rating_ts", "movie_id")
+        .join(point_session.select("user_id", "rating_ts", "session_start"), ["user_id", "rating_ts"])
+        .groupBy("user_id", "session_start")
+        .agg(F.countDistinct("movie_id").alias("movie_count"))
+    )
+    return sessions.join(films, ["user_id", "session_start"]).select(
+        "user_id", "session_start", "session_end", "view_count", "movie_count"
+    )
+
+
 USER_SESSIONS_SQL = """
 WITH o AS (
   SELECT user_id, movie_id, rating_ts,
