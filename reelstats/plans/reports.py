@@ -228,3 +228,61 @@ def reports_entry(spark: SparkSession, source: "str | Tables", out_dir: str | No
             count = storage.read_published(spark, f"{fs_root}/{output}").count()
             rows.append((report, output, count))
     return spark.createDataFrame(rows, "report string, output string, row_count bigint")
+
+
+# The reports' main results as plain queries, without writing anything.
+
+
+def dataset_counts(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """One row with the row count of each of the four tables."""
+    return table_counts(tables(spark, source))
+
+
+def user_watch_history(spark: SparkSession, source: "str | Tables", user_id: int = 20) -> DataFrame:
+    """One viewer's ratings of catalogue films with title and genres, by movie_id."""
+    t = tables(spark, source)
+    return audience.history_rows(t.ratings, t.films, user_id).select("movie_id", "user_id", "title", "genres").orderBy("movie_id")
+
+
+def top_movies_by_avg_detail(spark: SparkSession, source: "str | Tables", n: int = 10) -> DataFrame:
+    """Catalogue films with the highest mean rating, with title, genres, total and count."""
+    t = tables(spark, source)
+    return rankings.detailed_ranking(t.ratings, t.films, n)
+
+
+def top_movies_for_gender_detail(spark: SparkSession, source: "str | Tables", gender: str = "F", n: int = 10) -> DataFrame:
+    """Catalogue films with the largest rating total among viewers of one gender, with details."""
+    t = tables(spark, source)
+    return rankings.segment_favourites(t.ratings, t.viewers, t.films, "gender", gender, n).select(
+        "movie_id", "title", "rating_sum", "rating_count", "avg_rating"
+    )
+
+
+def top_movies_for_age_band(spark: SparkSession, source: "str | Tables", band: int = 1, n: int = 10) -> DataFrame:
+    """Catalogue films with the largest rating total among viewers of one age band."""
+    t = tables(spark, source)
+    return rankings.segment_favourites(t.ratings, t.viewers, t.films, "age_band", band, n).select(
+        "movie_id", "title", "avg_rating", "rating_sum", "rating_count"
+    )
+
+
+def movies_per_genre(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Catalogue films per genre, largest first."""
+    return catalog.genre_counts(tables(spark, source).films)
+
+
+def movies_per_year(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Catalogue films per release year, ascending, the NULL year last."""
+    return catalog.release_year_counts(tables(spark, source).films)
+
+
+def genres_in_year(spark: SparkSession, source: "str | Tables", year: int = 2000) -> DataFrame:
+    """Genre counts among the films of one release year."""
+    return catalog.year_genre_counts(tables(spark, source).films, year)
+
+
+def genre_views_for_occupation(spark: SparkSession, source: "str | Tables", name: str = "school student") -> DataFrame:
+    """Views per genre by viewers of one occupation name, largest first."""
+    t = tables(spark, source)
+    named = t.occupations.where(F.col("occupation_name") == name)
+    return stats.occupation_genre_views(t.ratings, t.viewers, t.films, named).orderBy(F.desc("view_count"), F.asc("genre"))
