@@ -32,3 +32,30 @@ def build_session(
     for key, value in {**BASE_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable on the executors' Python workers.
+
+    Zips the installed ``reelstats`` package and adds it with ``addPyFile``, as
+    ``--py-files`` would; needed where executors do not have it installed. The
+    Arrow-batched pandas steps run on the workers and import the package there.
+    Returns the path of the zip (a fresh temporary file on the driver).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import reelstats
+
+    package_dir = os.path.dirname(os.path.abspath(reelstats.__file__))
+    handle, archive = tempfile.mkstemp(prefix="reelstats-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zipped.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    return archive
