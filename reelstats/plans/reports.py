@@ -286,3 +286,27 @@ def genre_views_for_occupation(spark: SparkSession, source: "str | Tables", name
     t = tables(spark, source)
     named = t.occupations.where(F.col("occupation_name") == name)
     return stats.occupation_genre_views(t.ratings, t.viewers, t.films, named).orderBy(F.desc("view_count"), F.asc("genre"))
+
+
+def _count_sql(report: str, output: str, query: str) -> str:
+    return f"SELECT '{report}' AS report, '{output}' AS output, CAST((SELECT COUNT(*) FROM ({query})) AS BIGINT) AS row_count"
+
+
+REPORTS_ENTRY_SQL = "\nUNION ALL\n".join([
+    _count_sql("table_sizes_report", MAIN, TABLE_COUNTS_SQL),
+    _count_sql("table_sizes_report", "users_with_occupation", audience.USERS_WITH_OCCUPATION_SQL),
+    _count_sql("viewing_history_report", MAIN, VIEWING_HISTORY_REPORT_SQL),
+    _count_sql("viewing_history_report", "watch_count", "SELECT 1"),
+    _count_sql("movie_rankings_report", MAIN, MOVIE_RANKINGS_REPORT_SQL),
+    _count_sql("movie_rankings_report", "top_by_avg", rankings.TOP_MOVIES_BY_AVG_SQL),
+    _count_sql("movie_rankings_report", "top_by_views", rankings.TOP_MOVIES_BY_VIEWS_SQL),
+    _count_sql("gender_favourites_report", MAIN, GENDER_FAVOURITES_REPORT_SQL),
+    _count_sql("gender_favourites_report", "top_for_male", rankings.TOP_MOVIES_FOR_GENDER_SQL),
+    _count_sql("age_band_report", MAIN, AGE_BAND_REPORT_SQL),
+    _count_sql("age_band_report", "band_user_count", "SELECT 1"),
+    _count_sql("age_band_report", "users_per_band", audience.USERS_PER_AGE_BAND_SQL),
+    _count_sql("genre_count_report", MAIN, GENRE_COUNT_REPORT_SQL),
+    _count_sql("release_year_report", MAIN, RELEASE_YEAR_REPORT_SQL),
+    _count_sql("year_genre_report", MAIN, YEAR_GENRE_REPORT_SQL),
+    _count_sql("occupation_genre_report", MAIN, OCCUPATION_GENRE_REPORT_SQL),
+])
