@@ -195,33 +195,45 @@ def current_ratings_upsert(
 ) -> DataFrame:
     """Keep a keyed current-ratings table, merging each arrival batch into it.
 
-    Each batch is reduced to its last arrival per (viewer, film), unioned with the
-    current table and reduced again; the merge is a max under a total order, so
-    re-applying a batch leaves the table as it was and batch boundaries do not
-    change the result. Each merged table is published as a new version tagged
-    with the batch id; a replayed batch whose version already exists is skipped.
+    The keyed table is the state of a streaming aggregation: one state row per
+    (viewer, film) holding the last arrival (later received_at, then larger
+    rating_ts, then larger rating, NULLs smallest). Each batch looks up and
+    updates only the keys it carries, so its cost follows the batch, not the
+    table, and the state is checkpointed incrementally. Because the merge is a
+    max under a total order, re-applying rows changes nothing and batch
+    boundaries do not change the result. Every batch's inserted or updated rows
+    are appended once per batch id to a change log under ``out_dir``. Returns the
+    current table, read from the state as of the last committed batch.
     """
     out, state = _paths(spark, "current_ratings", out_dir, checkpoint)
-    table = f"{out}/table"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id:012d}"
-        current = storage.latest_version(spark, table)
-        if current is not None and current.endswith(tag):
-            return
-        incoming = latest_arrivals(batch)
-        if current is not None:
-            incoming = latest_arrivals(spark.read.schema(schemas.RATING_LOG).parquet(current).unionByName(incoming))
-        storage.publish(incoming, table, tag=tag)
+    best = rating_stream(spark, landing).groupBy("user_id", "movie_id").agg(F.max(_arrival_order_key()).alias("best"))
+    changes = f"{out}/changes"
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("user_id", "movie_id", "best.rating", "best.rating_ts", "best.received_at")
+        storage.append_batch(rows, changes, batch_id)
 
     query = (
-        rating_stream(spark, landing).writeStream.option("checkpointLocation", state)
-        .foreachBatch(merge)
+        best.writeStream.outputMode("update")
+        .option("checkpointLocation", state)
+        .foreachBatch(record)
         .trigger(availableNow=True)
         .start()
     )
     _finish(query)
-    return storage.read_published(spark, table)
+    return current_table(spark, state)
+
+
+def current_table(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The keyed current-ratings table held in the state of a ``current_ratings_upsert`` query."""
+    held = spark.read.format("statestore").load(checkpoint)
+    best_field = held.schema["value"].dataType.fieldNames()[0]
+    row = F.col("value").getField(best_field)
+    return held.select(
+        F.col("key.user_id").alias("user_id"), F.col("key.movie_id").alias("movie_id"),
+        row.getField("rating").alias("rating"), row.getField("rating_ts").alias("rating_ts"),
+        row.getField("received_at").alias("received_at"),
+    )
 
 
 def text_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
