@@ -67,6 +67,11 @@ def event_date(ts_seconds: "str | Column" = "rating_ts") -> Column:
     return F.date_from_unix_date(F.floor(_col(ts_seconds) / SECONDS_PER_DAY).cast("int"))
 
 
+def arrival_date(ts: "str | Column" = "received_at") -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
+
+
 def month_start(ts_seconds: "str | Column" = "rating_ts") -> Column:
     """First day of the UTC calendar month of a seconds-since-epoch value."""
     return F.trunc(event_date(ts_seconds), "month")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import epoch_seconds, event_date, month_start
+from reelstats.functions.columns import arrival_date, epoch_seconds, event_date, month_start
 from reelstats.operators.relations import known_films, mean
 from reelstats.sources.tables import Tables, tables
 
@@ -187,7 +187,7 @@ def late_arrival_report(spark: SparkSession, source: "str | Tables") -> DataFram
     ratings = tables(spark, source).ratings
     delay = epoch_seconds("received_at") - F.col("rating_ts")
     return (
-        ratings.select(F.to_date("received_at").alias("arrival_date"), delay.alias("delay_seconds"))
+        ratings.select(arrival_date("received_at").alias("arrival_date"), delay.alias("delay_seconds"))
         .groupBy("arrival_date")
         .agg(
             F.count(F.lit(1)).alias("row_count"),

@@ -77,22 +77,34 @@ FROM rating_log r GROUP BY r.user_id
 def genre_rating_stats(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Per genre of catalogue films: rows, ratings, total, mean, distinct films and viewers.
 
-    The log is reduced to (film, viewer) pairs before the genre explode, so each
-    pair is multiplied by its film's few genres rather than each raw row.
+    Totals come from one aggregate row per film, multiplied by the film's few
+    genres; a film with rows counts once per genre, so no distinct aggregate is
+    needed for films. Distinct viewers come from the (film, viewer) pairs of the
+    log, reduced to distinct (genre, viewer) pairs before counting.
     """
     t = tables(spark, source)
-    pairs = per_movie_counts(t.ratings, by=("user_id",))
-    rows = pairs.join(t.films.select("movie_id", "genres"), "movie_id", "inner").select(
-        "movie_id", "user_id", "view_count", "rating_count", "rating_sum",
-        F.explode(distinct_genres("genres")).alias("genre"),
+    film_genres = t.films.select("movie_id", F.explode(distinct_genres("genres")).alias("genre"))
+    totals = (
+        per_movie_counts(t.ratings)
+        .join(film_genres, "movie_id", "inner")
+        .groupBy("genre")
+        .agg(
+            F.sum("view_count").alias("view_count"),
+            F.sum("rating_count").alias("rating_count"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.count(F.lit(1)).alias("movie_count"),
+        )
+    )
+    viewers = (
+        t.ratings.select("movie_id", "user_id").distinct()
+        .join(film_genres, "movie_id", "inner")
+        .select("genre", "user_id").distinct()
+        .groupBy("genre")
+        .agg(F.count(F.lit(1)).alias("user_count"))
+    )
+    return totals.join(viewers, "genre", "inner").select(
+        "genre", "view_count", "rating_count", "rating_sum", mean().alias("avg_rating"), "movie_count", "user_count"
     )
-    return rows.groupBy("genre").agg(
-        F.sum("view_count").alias("view_count"),
-        F.sum("rating_count").alias("rating_count"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.countDistinct("movie_id").alias("movie_count"),
-        F.countDistinct("user_id").alias("user_count"),
-    ).select("genre", "view_count", "rating_count", "rating_sum", mean().alias("avg_rating"), "movie_count", "user_count")
 
 
 GENRE_RATING_STATS_SQL = f"""

@@ -184,12 +184,6 @@ def _arrival_order_key() -> F.Column:
     return F.struct("received_at", "rating_ts", "rating")
 
 
-def latest_arrivals(rows: DataFrame) -> DataFrame:
-    """One row per (user_id, movie_id): the row that arrived last."""
-    best = rows.groupBy("user_id", "movie_id").agg(F.max(_arrival_order_key()).alias("best"))
-    return best.select("user_id", "movie_id", "best.rating", "best.rating_ts", "best.received_at")
-
-
 def current_ratings_upsert(
     spark: SparkSession, landing: str, out_dir: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
