@@ -387,3 +387,69 @@ SELECT CAST(MAX(total) AS BIGINT) AS movie_count,
        MAX(v) AS max_views
 FROM r
 """
+
+
+def genre_monthly_trend(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per genre of catalogue films and UTC month of the event: rating rows and mean rating.
+
+    The log is reduced per (film, month) before the genre explode.
+    """
+    from reelstats.functions.columns import month_start
+
+    t = tables(spark, source)
+    timed = t.ratings.where(F.col("rating_ts").isNotNull()).withColumn("month_start", month_start("rating_ts"))
+    per_film = per_movie_counts(timed, by=("month_start",))
+    return (
+        per_film.join(t.films.select("movie_id", "genres"), "movie_id", "inner")
+        .select("month_start", "view_count", "rating_count", "rating_sum", F.explode(distinct_genres("genres")).alias("genre"))
+        .groupBy("genre", "month_start")
+        .agg(F.sum("view_count").alias("view_count"), F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"))
+        .select("genre", "month_start", "view_count", "rating_count", mean().alias("avg_rating"))
+    )
+
+
+GENRE_MONTHLY_TREND_SQL = f"""
+WITH g AS (SELECT DISTINCT movie_id, unnest({GENRES_SQL}) AS genre FROM films)
+SELECT g.genre, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(r.rating_ts / 86400) AS INTEGER)) AS DATE) AS month_start,
+       COUNT(*) AS view_count, COUNT(r.rating) AS rating_count, AVG(r.rating) AS avg_rating
+FROM rating_log r JOIN g ON r.movie_id = g.movie_id
+WHERE r.rating_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STARS = [1, 2, 3, 4, 5]
+
+
+def film_rating_distribution(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per catalogue film with rows: rows per star value 1-5, other non-NULL values, and NULL ratings."""
+    t = tables(spark, source)
+    per_film = t.ratings.groupBy("movie_id").agg(
+        *[F.count_if(F.col("rating") == float(star)).alias(f"stars_{star}") for star in STARS],
+        F.count_if(F.col("rating").isNotNull() & ~F.col("rating").isin([float(s) for s in STARS])).alias("other_values"),
+        F.count_if(F.col("rating").isNull()).alias("null_ratings"),
+    )
+    return per_film.join(t.films.select("movie_id"), "movie_id", "left_semi")
+
+
+FILM_RATING_DISTRIBUTION_SQL = """
+SELECT movie_id, """ + ", ".join(f"COUNT(*) FILTER (WHERE rating = {s}) AS stars_{s}" for s in STARS) + """,
+       COUNT(*) FILTER (WHERE rating IS NOT NULL AND rating NOT IN (1, 2, 3, 4, 5)) AS other_values,
+       COUNT(*) FILTER (WHERE rating IS NULL) AS null_ratings
+FROM rating_log WHERE movie_id IN (SELECT movie_id FROM films) GROUP BY movie_id
+"""
+
+
+def occupation_age_band_matrix(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Viewers per occupation name and age band (NULL band included), for audience composition."""
+    from reelstats.functions.columns import age_band
+
+    t = tables(spark, source)
+    named = viewers_with_occupation(t.viewers.select("user_id", "age", "occupation_id"), t.occupations)
+    return named.groupBy("occupation_name", age_band("age").alias("age_band")).agg(F.count(F.lit(1)).alias("user_count"))
+
+
+OCCUPATION_AGE_BAND_MATRIX_SQL = f"""
+SELECT o.occupation_name, CAST({AGE_BAND_SQL.replace('age', 'v.age')} AS INTEGER) AS age_band, COUNT(*) AS user_count
+FROM viewers v JOIN occupation_codes o ON v.occupation_id = o.occupation_id
+GROUP BY 1, 2
+"""

@@ -86,6 +86,9 @@ CASES.update({
     "enriched_ratings": (enriched.enriched_ratings, enriched.ENRICHED_RATINGS_SQL, False),
     "movie_co_rating_pairs": (similarity.movie_co_rating_pairs, similarity.MOVIE_CO_RATING_PAIRS_SQL, False),
     "similar_movies": (similarity.similar_movies, similarity.SIMILAR_MOVIES_SQL, False),
+    "genre_monthly_trend": (stats.genre_monthly_trend, stats.GENRE_MONTHLY_TREND_SQL, False),
+    "film_rating_distribution": (stats.film_rating_distribution, stats.FILM_RATING_DISTRIBUTION_SQL, False),
+    "occupation_age_band_matrix": (stats.occupation_age_band_matrix, stats.OCCUPATION_AGE_BAND_MATRIX_SQL, False),
 })
 
 
