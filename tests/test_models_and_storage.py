@@ -86,3 +86,20 @@ def test_batch_appends_are_exactly_once(spark, tmp_path):
     storage.append_batch(spark.range(5), target, 1)
     storage.append_batch(spark.range(5), target, 1)
     assert storage.read_batches(spark, target, "id long").count() == 7
+
+
+def test_clusters_are_a_k_means_fixed_point(spark, tables):
+    import numpy as np
+
+    vectors, _ = models.genre_share_vectors(tables.ratings, tables.films)
+    assigned = models.viewer_taste_clusters(spark, tables, k=4)
+    pdf = vectors.join(assigned, "user_id").toPandas()
+    points = np.stack(pdf["features"].apply(lambda v: v.toArray()))
+    labels = pdf["cluster"].to_numpy()
+    clusters = np.unique(labels)
+    centres = np.stack([points[labels == c].mean(axis=0) for c in clusters])
+    squared = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    nearest = clusters[np.argmin(squared, axis=1)]
+    own = squared[np.arange(len(labels)), np.searchsorted(clusters, labels)]
+    assert np.all((nearest == labels) | np.isclose(own, squared.min(axis=1)))
+    assert np.allclose(pdf["distance"].to_numpy(), own)
