@@ -25,7 +25,7 @@ def _check_rows(table: str, totals: DataFrame, checks: list[str]) -> DataFrame:
 def data_quality_report(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Rows failing each fixed check of the rating log, viewers and films (13 rows).
 
-    Reference checks on the log are computed on per-key counts (one row per
+    Referential checks (unknown viewer or film) use per-key counts (one row per
     user_id or movie_id) joined to the dimension, never on a row-level join.
     """
     t = tables(spark, source)
