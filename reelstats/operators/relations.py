@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import age_band
+from reelstats.sources import storage
 
 
 def known_films(ratings: DataFrame, films: DataFrame) -> DataFrame:
@@ -55,3 +56,19 @@ def per_movie_counts(ratings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def mean(total: str = "rating_sum", count: str = "rating_count") -> F.Column:
     """total / count, NULL when the count is zero."""
     return F.when(F.col(count) > 0, F.col(total) / F.col(count))
+
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+
+    ``small`` is checkpointed first (to the session's checkpoint folder), so it is
+    computed once for both the size check and the join. Above the bound the join
+    is an ordinary shuffle join.
+    """
+    storage.checkpoint_root(small.sparkSession)
+    small = small.checkpoint()
+    side = F.broadcast(small) if small.count() <= max_rows else small
+    return big.join(side, on, how)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import ZIP_PATTERN, epoch_seconds, genre_tokens, is_valid_rating, release_year
+from reelstats.operators.relations import join_checked
 from reelstats.sources import storage
 from reelstats.sources.tables import Tables, tables
 
@@ -103,15 +104,29 @@ UNION ALL SELECT 'films', 'no_genres', (SELECT COUNT(*) FROM films WHERE genres
 
 
 def orphan_ratings(spark: SparkSession, source: "str | Tables") -> DataFrame:
-    """Rating rows whose viewer or film does not exist, flagged by which one is missing."""
+    """Rating rows whose viewer or film does not exist, flagged by which one is missing.
+
+    The unknown ids are found on the distinct ids of the log (one row per id),
+    so the log itself only meets those few ids, broadcast after a check of
+    their count, instead of joining every row with both dimension tables.
+    """
     t = tables(spark, source)
+    unknown_users = (
+        t.ratings.select("user_id").distinct()
+        .join(t.viewers.select("user_id"), "user_id", "left_anti")
+        .select("user_id", F.lit(True).alias("unknown_user"))
+    )
+    unknown_movies = (
+        t.ratings.select("movie_id").distinct()
+        .join(t.films.select("movie_id"), "movie_id", "left_anti")
+        .select("movie_id", F.lit(True).alias("unknown_movie"))
+    )
     flagged = (
-        t.ratings.join(t.viewers.select("user_id", F.lit(True).alias("has_user")), "user_id", "left")
-        .join(t.films.select("movie_id", F.lit(True).alias("has_movie")), "movie_id", "left")
+        join_checked(join_checked(t.ratings, unknown_users, "user_id", "left"), unknown_movies, "movie_id", "left")
         .select(
             *RATING_COLUMNS,
-            F.col("has_user").isNull().alias("unknown_user"),
-            F.col("has_movie").isNull().alias("unknown_movie"),
+            F.coalesce("unknown_user", F.lit(False)).alias("unknown_user"),
+            F.coalesce("unknown_movie", F.lit(False)).alias("unknown_movie"),
         )
     )
     return flagged.where(F.col("unknown_user") | F.col("unknown_movie"))
