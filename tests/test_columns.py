@@ -143,3 +143,20 @@ def test_text_files_round_trip(spark, tmp_path):
     assert ratings == list(enumerate(body, start=1))
     assert [(r["file_name"], r["line_no"], r["line"]) for r in rows if r["file_name"] == "occupations.dat"] == [
         ("occupations.dat", 1, "0::unspecified"), ("occupations.dat", 2, "1::teacher")]
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_path):
+    delivery = tmp_path / "big"
+    (delivery / "ratings").mkdir(parents=True)
+    body = [f"{i}::{i % 97}::{i % 5 + 1}::{1_600_000_000 + i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 20001)]
+    body[500] = ""
+    (delivery / "ratings" / "part-00000.dat").write_bytes(("\n".join(body) + "\n").encode())
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = dat_text.read_dat_files(spark, str(delivery))
+        assert lines.rdd.getNumPartitions() > 1
+        got = [(r["line_no"], r["line"]) for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(body, start=1))
