@@ -1,0 +1 @@
+"""The analyses, each a function of (spark, source, **parameters) returning a DataFrame."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over rating rows and text files landing in a folder."""
