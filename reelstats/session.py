@@ -64,3 +64,18 @@ def ship_package(spark: SparkSession) -> str:
                     zipped.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     return archive
+
+
+SHIPPED_FLAG = "reelstats.package.shipped"
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Ship the package once per session, unless ``reelstats.package.ship`` is ``false``.
+
+    Set that to ``false`` where the package is installed on every executor.
+    """
+    if spark.conf.get("reelstats.package.ship", "true") == "false":
+        return
+    if spark.conf.get(SHIPPED_FLAG, "false") != "true":
+        ship_package(spark)
+        spark.conf.set(SHIPPED_FLAG, "true")
