@@ -103,3 +103,25 @@ def test_clusters_are_a_k_means_fixed_point(spark, tables):
     own = squared[np.arange(len(labels)), np.searchsorted(clusters, labels)]
     assert np.all((nearest == labels) | np.isclose(own, squared.min(axis=1)))
     assert np.allclose(pdf["distance"].to_numpy(), own)
+
+
+def test_recommendations_find_held_out_high_ratings(spark, tables):
+    from pyspark.sql import Window
+
+    latest = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("rating_ts"), F.asc("movie_id"))
+    known = tables.ratings.join(tables.films.select("movie_id"), "movie_id", "left_semi")
+    ranked = known.withColumn("recency", F.row_number().over(latest))
+    held = ranked.where((F.col("recency") == 1) & (F.col("rating") >= 4)).select("user_id", "movie_id")
+    train = tables.ratings.join(held, ["user_id", "movie_id"], "left_anti")
+    hidden = Tables.from_frames(spark, rating_log=train, viewers=tables.viewers, films=tables.films,
+                                occupation_codes=tables.occupations)
+    hits = models.recommend_movies_per_user(spark, hidden, n=10).join(held, ["user_id", "movie_id"]).count()
+    counts = train.join(tables.films.select("movie_id"), "movie_id", "left_semi").groupBy("movie_id").count()
+    top = [r["movie_id"] for r in counts.orderBy(F.desc("count"), "movie_id").limit(200).collect()]
+    unseen = tables.viewers.select("user_id", F.posexplode(F.array(*[F.lit(m) for m in top])).alias("pos", "movie_id")).join(
+        train.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
+    popular = unseen.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("pos"))).where("rank <= 10")
+    popular_hits = popular.join(held, ["user_id", "movie_id"]).count()
+    random_hits = held.count() * 10 / tables.films.count()
+    assert hits >= 3 * random_hits
+    assert hits >= 0.85 * popular_hits
