@@ -125,3 +125,12 @@ def test_recommendations_find_held_out_high_ratings(spark, tables):
     random_hits = held.count() * 10 / tables.films.count()
     assert hits >= 3 * random_hits
     assert hits >= 0.85 * popular_hits
+
+
+def test_command_line_writes_a_version(spark, tmp_path):
+    from reelstats.__main__ import main
+
+    target = str(tmp_path / "cli")
+    assert main(["rankings.top_movies_by_views", data_dir("sf0.01"), "--out", target, "--param", "n=3"]) == 0
+    active = spark.getActiveSession() or spark
+    assert active.read.parquet(storage.latest_version(active, target)).count() == 3
