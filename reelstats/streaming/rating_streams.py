@@ -1,8 +1,8 @@
 """Structured Streaming jobs over rating rows landing as files.
 
-Every job reads a landing folder as a stream, keeps its progress and state in a
-checkpoint folder, and runs with ``availableNow``: it processes everything that
-has landed, in file order, and stops. Started again with the same checkpoint, it
+Every job reads a landing folder as a stream (``files_per_batch`` files per
+micro-batch, oldest first), keeps its progress and state in a checkpoint folder,
+and runs with ``availableNow``: it processes everything that has landed and stops. Started again with the same checkpoint, it
 resumes after the last committed batch, so a stop at any point neither loses nor
 repeats rows. Sinks are exactly-once: the Parquet file sink's commit log for
 appended rows, and batch-id-keyed versions (:mod:`reelstats.sources.storage`)
@@ -58,7 +58,11 @@ def _snapshot_writer(path: str):
 
 
 def stream_views_per_movie(
-    spark: SparkSession, landing: str, out_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    landing: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Running per-film rows, ratings and rating totals, kept up to date as rows land.
 
@@ -67,7 +71,7 @@ def stream_views_per_movie(
     current version after all landed files are processed.
     """
     out, state = _paths(spark, "views_per_movie", out_dir, checkpoint)
-    counts = rating_stream(spark, landing).groupBy("movie_id").agg(
+    counts = rating_stream(spark, landing, files_per_batch).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("view_count"),
         F.count("rating").alias("rating_count"),
         F.sum("rating").alias("rating_sum"),
@@ -91,6 +95,7 @@ def stream_genre_views_per_occupation(
     occupations: DataFrame,
     out_dir: str | None = None,
     checkpoint: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Occupation-by-genre view counts kept up to date as rating rows land.
 
@@ -104,7 +109,7 @@ def stream_genre_views_per_occupation(
     )
     tokens = films.select("movie_id", F.explode(genre_tokens("genres")).alias("genre"))
     counts = (
-        rating_stream(spark, landing)
+        rating_stream(spark, landing, files_per_batch)
         .select("user_id", "movie_id")
         .join(named, "user_id", "inner")
         .join(tokens, "movie_id", "inner")
@@ -123,7 +128,11 @@ def stream_genre_views_per_occupation(
 
 
 def stream_hourly_rating_counts(
-    spark: SparkSession, landing: str, out_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    landing: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Rows per UTC event hour, counting rows up to a day late; later rows go to a side table.
 
@@ -137,7 +146,7 @@ def stream_hourly_rating_counts(
     the landed files ran out, read from the query's state store.
     """
     out, state = _paths(spark, "hourly_rating_counts", out_dir, checkpoint)
-    rows = rating_stream(spark, landing).where(F.col("rating_ts").isNotNull())
+    rows = rating_stream(spark, landing, files_per_batch).where(F.col("rating_ts").isNotNull())
     delay = epoch_seconds("received_at") - F.col("rating_ts")
     too_late = rows.where(delay > ALLOWED_LATENESS_SECONDS)
     on_time = rows.where(delay <= ALLOWED_LATENESS_SECONDS).select(F.timestamp_seconds("rating_ts").alias("event_time"))
@@ -185,7 +194,11 @@ def _arrival_order_key() -> F.Column:
 
 
 def current_ratings_upsert(
-    spark: SparkSession, landing: str, out_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    landing: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Keep a keyed current-ratings table, merging each arrival batch into it.
 
@@ -200,7 +213,8 @@ def current_ratings_upsert(
     current table, read from the state as of the last committed batch.
     """
     out, state = _paths(spark, "current_ratings", out_dir, checkpoint)
-    best = rating_stream(spark, landing).groupBy("user_id", "movie_id").agg(F.max(_arrival_order_key()).alias("best"))
+    rows = rating_stream(spark, landing, files_per_batch)
+    best = rows.groupBy("user_id", "movie_id").agg(F.max(_arrival_order_key()).alias("best"))
     changes = f"{out}/changes"
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -241,7 +255,12 @@ def text_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 
 
 def stream_ingest_rating_files(
-    spark: SparkSession, landing: str, root: str, out_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Ingest ratings text files as they land into a typed ratings table and a quarantine table.
 
@@ -267,7 +286,7 @@ def stream_ingest_rating_files(
         )
 
     query = (
-        text_file_stream(spark, landing).writeStream.option("checkpointLocation", state)
+        text_file_stream(spark, landing, files_per_batch).writeStream.option("checkpointLocation", state)
         .foreachBatch(ingest)
         .trigger(availableNow=True)
         .start()
