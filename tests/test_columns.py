@@ -160,3 +160,14 @@ def test_line_numbers_survive_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == list(enumerate(body, start=1))
+
+
+def test_delivery_encoding(spark, tmp_path):
+    delivery = tmp_path / "latin"
+    (delivery / "movies").mkdir(parents=True)
+    # A title made up for the test, stored with one Latin-1 byte (0xE9).
+    (delivery / "movies" / "part-0.dat").write_bytes(b"7::Caf\xe9 Noir (1999)::Drama\n")
+    latin = dat_text.read_dat_files(spark, str(delivery), encoding="ISO-8859-1").first()["line"]
+    assert latin == "7::Café Noir (1999)::Drama"
+    default = dat_text.read_dat_files(spark, str(delivery)).first()["line"]
+    assert default == "7::Caf� Noir (1999)::Drama"
