@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from reelstats import schemas
+from reelstats.sources import storage
 from reelstats.streaming import rating_streams
 
 T0 = 1_600_000_000
@@ -56,3 +57,27 @@ def test_views_per_movie_counts_null_ratings_as_views(spark, tmp_path):
     result = rating_streams.stream_views_per_movie(spark, landing, str(tmp_path / "out"))
     got = {r["movie_id"]: (r["view_count"], r["rating_count"], r["rating_sum"]) for r in result.collect()}
     assert got == {7: (3, 1, 2.0), 8: (2, 2, 8.0)}
+
+
+def test_file_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
+    root = tmp_path / "delivery"
+    (root / "ratings").mkdir(parents=True)
+    # Lines made up for the test, with a blank, a carriage return and a malformed line.
+    first = ["1::10::4::100", "", "2::10::5::101\r", "bad line"]
+    second = ["3::11::2::102", "3::11::2::102", "4::12::::"]
+    (root / "ratings" / "part-00000.dat").write_text("\n".join(first) + "\n")
+    out = str(tmp_path / "out")
+    landing = str(root / "ratings")
+    rating_streams.stream_ingest_rating_files(spark, landing, str(root), out)
+    (root / "ratings" / "part-00001.dat").write_text("\n".join(second) + "\n")
+    result = rating_streams.stream_ingest_rating_files(spark, landing, str(root), out)
+    again = rating_streams.stream_ingest_rating_files(spark, landing, str(root), out)
+    expected = [
+        ("ratings/part-00000.dat", 1, 1, 10, 4.0, 100), ("ratings/part-00000.dat", 3, 2, 10, 5.0, 101),
+        ("ratings/part-00001.dat", 1, 3, 11, 2.0, 102), ("ratings/part-00001.dat", 2, 3, 11, 2.0, 102),
+        ("ratings/part-00001.dat", 3, 4, 12, None, None),
+    ]
+    assert sorted(tuple(r) for r in result.collect()) == expected
+    assert sorted(tuple(r) for r in again.collect()) == expected
+    quarantined = storage.read_batches(spark, f"{out}/quarantine", "file_name string, line_no long, line string")
+    assert [tuple(r) for r in quarantined.collect()] == [("ratings/part-00000.dat", 4, "bad line")]
