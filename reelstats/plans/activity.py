@@ -221,3 +221,35 @@ SELECT movie_id, {MONTH_SQL} AS month_start, COUNT(*) AS view_count, COUNT(ratin
        AVG(rating) AS avg_rating
 FROM rating_log WHERE rating_ts IS NOT NULL AND movie_id IN (SELECT movie_id FROM films) GROUP BY 1, 2
 """
+
+
+def viewer_retention(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per user_id in the log: first and last UTC day with a rating, days between them,
+    number of active calendar months and rating rows, for churn analysis.
+
+    Rows are first reduced to (viewer, month) counts with first and last day, so
+    the per-viewer aggregate sees at most one row per active month.
+    """
+    ratings = timed(tables(spark, source).ratings)
+    per_month = ratings.groupBy("user_id", month_start("rating_ts").alias("month")).agg(
+        F.min(event_date("rating_ts")).alias("first_day"),
+        F.max(event_date("rating_ts")).alias("last_day"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return per_month.groupBy("user_id").agg(
+        F.min("first_day").alias("first_date"),
+        F.max("last_day").alias("last_date"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.sum("rows").alias("view_count"),
+    ).select(
+        "user_id", "first_date", "last_date", F.datediff("last_date", "first_date").alias("span_days"),
+        "active_months", "view_count",
+    )
+
+
+VIEWER_RETENTION_SQL = f"""
+SELECT user_id, MIN({DAY_SQL}) AS first_date, MAX({DAY_SQL}) AS last_date,
+       CAST(MAX({DAY_SQL}) - MIN({DAY_SQL}) AS INTEGER) AS span_days,
+       COUNT(DISTINCT {MONTH_SQL}) AS active_months, COUNT(*) AS view_count
+FROM rating_log WHERE rating_ts IS NOT NULL GROUP BY user_id
+"""

@@ -89,6 +89,7 @@ CASES.update({
     "genre_monthly_trend": (stats.genre_monthly_trend, stats.GENRE_MONTHLY_TREND_SQL, False),
     "film_rating_distribution": (stats.film_rating_distribution, stats.FILM_RATING_DISTRIBUTION_SQL, False),
     "occupation_age_band_matrix": (stats.occupation_age_band_matrix, stats.OCCUPATION_AGE_BAND_MATRIX_SQL, False),
+    "viewer_retention": (activity.viewer_retention, activity.VIEWER_RETENTION_SQL, False),
 })
 
 
