@@ -45,3 +45,17 @@ def test_scans_read_only_needed_columns(spark, folder):
 def test_no_python_in_the_row_path(spark, folder, query):
     plan = plan_of(query(spark, folder))
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_orphans_meet_only_the_checked_unknown_ids(spark, folder):
+    plan = plan_of(quality.orphan_ratings(spark, folder))
+    assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_holdout_split_has_no_per_viewer_window(spark, folder):
+    from reelstats.plans import models
+    from reelstats.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    train, test = models.holdout_split(models.rating_pairs(t.ratings, t.films))
+    assert "Window" not in plan_of(test) and "Window" not in plan_of(train)
