@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the sample tables and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session for all tests, and the data folder of each scale."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ import time
 
 import pytest
 
-from oracle import assert_matches_sql, duck_for, rows_equal
 from reelstats.session import build_session
-from reelstats.sources.tables import Tables
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -42,17 +40,3 @@ def spark(scratch):
     yield session
     session.stop()
 
-
-@pytest.fixture(scope="session")
-def sample(spark):
-    """The tables at scale 0.01."""
-    return Tables(spark, data_dir("sf0.01"))
-
-
-@pytest.fixture(scope="session")
-def odd(spark):
-    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return Tables(spark, data_dir("odd"))
-
-
-__all__ = ["assert_matches_sql", "duck_for", "rows_equal", "data_dir"]
