@@ -198,16 +198,17 @@ OCCUPATION_GENRE_REPORT_SQL = (
 )
 
 
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    "table_sizes_report": table_sizes_report,
-    "viewing_history_report": viewing_history_report,
-    "movie_rankings_report": movie_rankings_report,
-    "gender_favourites_report": gender_favourites_report,
-    "age_band_report": age_band_report,
-    "genre_count_report": genre_count_report,
-    "release_year_report": release_year_report,
-    "year_genre_report": year_genre_report,
-    "occupation_genre_report": occupation_genre_report,
+# Each report with the outputs it writes: "main" for its returned rows, then its side outputs.
+REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "table_sizes_report": (table_sizes_report, (MAIN, "users_with_occupation")),
+    "viewing_history_report": (viewing_history_report, (MAIN, "watch_count")),
+    "movie_rankings_report": (movie_rankings_report, (MAIN, "top_by_avg", "top_by_views")),
+    "gender_favourites_report": (gender_favourites_report, (MAIN, "top_for_male")),
+    "age_band_report": (age_band_report, (MAIN, "band_user_count", "users_per_band")),
+    "genre_count_report": (genre_count_report, (MAIN,)),
+    "release_year_report": (release_year_report, (MAIN,)),
+    "year_genre_report": (year_genre_report, (MAIN,)),
+    "occupation_genre_report": (occupation_genre_report, (MAIN,)),
 }
 
 
@@ -221,11 +222,10 @@ def reports_entry(spark: SparkSession, source: "str | Tables", out_dir: str | No
     t = tables(spark, source)
     root = _root(spark, out_dir)
     rows = []
-    for report, run in REPORTS.items():
+    for report, (run, outputs) in REPORTS.items():
         run(spark, t, out_dir=root)
-        fs_root = f"{root}/{report}"
-        for output in storage.list_outputs(spark, fs_root):
-            count = storage.read_published(spark, f"{fs_root}/{output}").count()
+        for output in outputs:
+            count = storage.read_published(spark, f"{root}/{report}/{output}").count()
             rows.append((report, output, count))
     return spark.createDataFrame(rows, "report string, output string, row_count bigint")
 
