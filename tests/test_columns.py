@@ -171,3 +171,22 @@ def test_delivery_encoding(spark, tmp_path):
     assert latin == "7::Café Noir (1999)::Drama"
     default = dat_text.read_dat_files(spark, str(delivery)).first()["line"]
     assert default == "7::Caf� Noir (1999)::Drama"
+
+
+def test_calendar_units_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from reelstats.functions.columns import arrival_date
+
+    rows = [(dt.datetime(2021, 3, 1, 2, 30), 1614565800)]
+    df = spark.createDataFrame(rows, "received_at timestamp, rating_ts long")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = df.select(
+            arrival_date("received_at").cast("string"), event_date("rating_ts").cast("string"),
+            month_start("rating_ts").cast("string"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert tuple(got) == ("2021-03-01", "2021-03-01", "2021-03-01")
