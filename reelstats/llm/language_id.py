@@ -28,7 +28,7 @@ from reelstats.session import ensure_package_on_workers
 
 ORDER = 3
 SAMPLE_DOCUMENTS = 3000
-MAX_CONTEXTS = 20_000
+MAX_CONTEXTS = 10_000
 BYTES_AT_ONCE = 1 << 20
 UNDETERMINED = "und"
 #: What a text is taken to follow.
@@ -72,16 +72,14 @@ class Model:
 def _gram_counts(batches):
     """Counts of each four-byte run per language, the first runs of a text included."""
     for batch in batches:
-        by_language: dict[str, list[bytes]] = {}
+        by_language: dict[int, list[np.ndarray]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            by_language.setdefault(lang, []).append(BEFORE_TEXT + text.encode("utf-8", "replace"))
-        for lang, texts in by_language.items():
-            grams = []
-            for text in texts:
-                b = np.frombuffer(text, np.uint8).astype(np.int64)
-                grams.append(((b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:]))
+            b = np.frombuffer(BEFORE_TEXT + text.encode("utf-8", "replace"), np.uint8).astype(np.uint32)
+            by_language.setdefault(lang, []).append((b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:])
+        for lang, grams in by_language.items():
             gram, n = np.unique(np.concatenate(grams), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(gram), pa.string()), "gram": gram, "n": n})
+            yield pa.RecordBatch.from_pydict(
+                {"place": np.full(len(gram), lang, np.int32), "gram": gram.astype(np.int64), "n": n.astype(np.int64)})
 
 
 def build_model(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray,
@@ -89,14 +87,14 @@ def build_model(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
     """The model of counted four-byte runs; ``lang`` indexes ``languages``."""
     if not languages:
         return Model([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
-    followers = np.stack([gram >> 24 & 255, gram >> 16 & 255, gram >> 8 & 255, gram & 255], axis=1)
+    followers = np.stack([gram >> shift & 255 for shift in (24, 16, 8, 0)], axis=1).astype(np.uint8)
     seen = np.union1d(np.unique(followers), np.frombuffer(BEFORE_TEXT, np.uint8))
     symbols = np.zeros(256, np.int64)
     symbols[seen] = np.arange(1, len(seen) + 1)
     width = len(seen) + 1
-    s = symbols[followers]
+    s = symbols[followers].astype(np.int32)
     # Chances of the empty context's parent: every byte alike. Symbol 0 stands for any one unseen byte.
-    chances = np.full((1, len(languages), width), 1 / 256)
+    chances = np.full((1, len(languages), width), 1 / 256, np.float32)
     nodes = np.zeros(width ** ORDER, np.int64)
     tables, made = [], 0
     parent = np.zeros(1, np.int64)
@@ -110,33 +108,36 @@ def build_model(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
             known = np.sort(known[frequent])
         at = np.searchsorted(known, context).clip(max=len(known) - 1)
         used = known[at] == context
-        counts = np.zeros((len(known), len(languages), width))
+        counts = np.zeros((len(known), len(languages), width), np.float32)
         np.add.at(counts, (at[used], lang[used], s[used, ORDER]), n[used])
         shorter = known % width ** max(order - 1, 0)
-        lower = chances[np.searchsorted(parent, shorter)] if order else chances
-        sums, kinds = counts.sum(axis=2, keepdims=True), (counts > 0).sum(axis=2, keepdims=True)
-        whole = np.maximum(sums + kinds, 1)
-        chances = np.where(sums == 0, lower, np.where(counts > 0, counts / whole, lower * kinds / whole))
-        tables.append(-np.log2(chances).transpose(0, 2, 1).astype(np.float32))
+        longer = chances[np.searchsorted(parent, shorter)] if order else chances
+        seen, total, kinds = counts > 0, counts.sum(axis=2, keepdims=True), (counts > 0).sum(axis=2, keepdims=True)
+        # A context that a language never had predicts like the shorter one, at no cost.
+        longer *= np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
+        np.copyto(longer, counts / np.maximum(total + kinds, 1), where=seen)
+        chances = longer
+        tables.append(-np.log2(chances).transpose(0, 2, 1).reshape(-1, len(languages)))
         suffix = nodes.reshape(-1, width ** order)
         suffix[:, known] = made + np.arange(len(known))
         made, parent = made + len(known), known
-    return Model(languages, symbols, nodes.astype(np.int32), np.concatenate(tables).reshape(made * width, len(languages)))
+    return Model(languages, symbols, nodes.astype(np.int32), np.concatenate(tables))
 
 
 def learn(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Model:
     """Learn from ``labelled`` (doc_id, lang, text), taking about ``sample_documents`` per language at most."""
     ensure_package_on_workers(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null")
-    shares = labelled.groupBy("lang").agg((F.lit(float(sample_documents)) / F.count(F.lit(1))).alias("share"))
-    shares = labelled.sparkSession.createDataFrame(shares.toArrow())  # one row per language
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy("lang").collect()  # a row per language
+    if not sizes:
+        return build_model([], *(np.empty(0, np.int64),) * 3)
+    shares = labelled.sparkSession.createDataFrame(
+        [(row["lang"], place, sample_documents / row["n"]) for place, row in enumerate(sizes)], "lang string, place int, share double")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(1 << 20)
-    sample = labelled.join(F.broadcast(shares), "lang").where(drawn < F.col("share")).select("lang", "text")
-    counts = (sample.mapInArrow(_gram_counts, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counts["lang"].unique())
-    lang = np.searchsorted(np.array(languages, object), counts["lang"].to_numpy(object)) if languages else np.empty(0, int)
-    return build_model(languages, lang, counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
+    sample = labelled.join(F.broadcast(shares), "lang").where(drawn < F.col("share")).select("place", "text")
+    counts = (sample.mapInArrow(_gram_counts, "place int, gram long, n long")
+              .groupBy("place", "gram").agg(F.sum("n").alias("n")).toArrow())
+    return build_model([row["lang"] for row in sizes], *(counts.column(c).to_numpy() for c in ("place", "gram", "n")))
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
