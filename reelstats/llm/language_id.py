@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelstats.llm.common import read_table
 from reelstats.session import ensure_package_on_workers
@@ -29,7 +28,7 @@ from reelstats.session import ensure_package_on_workers
 ORDER = 3
 SAMPLE_DOCUMENTS = 3000
 MAX_CONTEXTS = 10_000
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
 UNDETERMINED = "und"
 #: What a text is taken to follow.
 BEFORE_TEXT = b"\n" * ORDER
@@ -50,12 +49,12 @@ class Model:
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language needs for each text, texts by languages."""
-        joined = self.symbols[np.frombuffer(b"".join(BEFORE_TEXT + text for text in texts), np.uint8)]
+        joined = self.symbols.astype(np.uint16)[np.frombuffer(b"".join(BEFORE_TEXT + text for text in texts), np.uint8)]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         firsts = np.cumsum(sizes + ORDER) - sizes
         total, width = np.zeros((len(texts), len(self.languages))), self.width
         for at in range(ORDER, len(joined), BYTES_AT_ONCE):
-            s = joined[at - ORDER:at + BYTES_AT_ONCE]
+            s = joined[at - ORDER:at + BYTES_AT_ONCE].astype(np.int32)
             context = (s[:-3] * width + s[1:-2]) * width + s[2:-1]
             bits = self.bits[self.nodes[context] * width + s[3:]]
             end = at + len(bits)
@@ -64,8 +63,9 @@ class Model:
                 continue
             # Texts alternate with what stands between them; only the former count.
             edges = np.stack([np.maximum(firsts[inside], at), np.minimum(firsts + sizes, end)[inside]], axis=1).ravel() - at
-            padded = np.concatenate([bits, np.zeros((1, bits.shape[1]), bits.dtype)])
-            total[inside] += np.add.reduceat(padded, edges, axis=0, dtype=np.float64)[::2]
+            if edges[-1] == len(bits):
+                edges = edges[:-1]
+            total[inside] += np.add.reduceat(bits, edges, axis=0, dtype=np.float64)[::2]
         return total
 
 
@@ -150,26 +150,21 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     spark = docs.sparkSession
     ensure_package_on_workers(spark)
     shared = spark.sparkContext.broadcast(model)
-    added = ("lang_pred", "score")
-    rows = docs.select(
-        F.struct(*(F.col(c) for c in docs.columns if c not in added)).alias("row"),
-        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
 
-    def predict(batches):
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def predict(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         model = shared.value
-        for batch in batches:
-            fit = np.flatnonzero(batch.column(1).to_numpy(zero_copy_only=False)) if model.languages else []
-            lang, score = np.full(batch.num_rows, UNDETERMINED, object), np.zeros(batch.num_rows)
-            if len(fit):
-                texts = batch.column(0).field("text").take(pa.array(fit)).cast(pa.binary()).to_pylist()
-                bits = model.code_lengths(texts)
-                best = bits.argmin(axis=1)
-                lang[fit] = np.array(model.languages, object)[best]
-                score[fit] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang, pa.string()), pa.array(score)], names=["row", *added])
-
-    schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(predict, schema).select("row.*", *added)
+        fit = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False)) if model.languages else np.empty(0, np.int64)
+        lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        if len(fit):
+            bits = model.code_lengths(texts.take(pa.array(fit)).cast(pa.binary()).to_pylist())
+            lang[fit] = np.array(model.languages, object)[bits.argmin(axis=1)]
+            score[fit] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], names=["lang_pred", "score"])
+
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    others = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(*others, predict("text", has_letter).alias("prediction")).select(*others, "prediction.*")
 
 
 def held_out() -> F.Column:

@@ -20,7 +20,6 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelstats.llm.common import read_table
 from reelstats.session import ensure_package_on_workers
@@ -105,22 +104,18 @@ def _codec(model: bytes) -> Codec:
     return _codecs[key]
 
 
-def _map_column(docs: DataFrame, source: str, target: str, ranks_path: str, step) -> DataFrame:
+def _with_coded(docs: DataFrame, source: str, target: str, ranks_path: str, step) -> DataFrame:
     """``docs`` with the binary column ``target``, computed from ``source`` by ``step(codec, value)``."""
     spark = docs.sparkSession
     ensure_package_on_workers(spark)
     model = spark.sparkContext.broadcast(serialise_model(read_ranks(ranks_path)))  # as large as the vocabulary
 
-    def run(batches):
+    @F.arrow_udf("binary")
+    def coded(values: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        for batch in batches:
-            values = batch.column(0).field(source)
-            out = pa.array((step(codec, value.as_py()) for value in values), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), out], names=["row", "result"])
+        return pa.array((step(codec, value.as_py()) for value in values), pa.binary())
 
-    rows = docs.select(F.struct(*(F.col(c) for c in docs.columns if c != target)).alias("row"))
-    schema = T.StructType([rows.schema["row"], T.StructField("result", T.BinaryType())])
-    return rows.mapInArrow(run, schema).select("row.*", F.col("result").alias(target))
+    return docs.withColumn(target, coded(source))
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -129,12 +124,12 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     Whole texts are encoded, without special tokens. A NULL text counts as empty,
     and an empty text has no ids. An existing column ``ids`` is replaced.
     """
-    return _map_column(docs, "text", "ids", ranks_path, lambda codec, text: codec.encode(text or ""))
+    return _with_coded(docs, "text", "ids", ranks_path, lambda codec, text: codec.encode(text or ""))
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     """``rows`` with ``decoded``: the bytes that the column ``ids`` stands for; NULL ids give no bytes."""
-    return _map_column(rows, "ids", "decoded", ranks_path, lambda codec, ids: codec.decode(ids or b""))
+    return _with_coded(rows, "ids", "decoded", ranks_path, lambda codec, ids: codec.decode(ids or b""))
 
 
 def ranks_file(folder: str | None = None) -> str:
