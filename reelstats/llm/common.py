@@ -38,13 +38,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else as it is.
 
     ``df`` should be a written table of a few narrow columns, so that counting it
-    costs next to nothing and the bound on rows is a bound on bytes.
+    costs next to nothing and the bound on rows is a bound on bytes. If one of them
+    is an array column, name it in ``lists``: then its elements are counted.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.count() if lists is None else df.agg(F.sum(F.size(lists))).first()[0] or 0
+    return F.broadcast(df) if size <= max_rows else df
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +80,6 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys
 
 
-def _mixed(bucket: np.ndarray) -> np.ndarray:
-    mixed = bucket * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
 def candidate_pairs(docs: DataFrame) -> DataFrame:
     """(line, lead_line): hashes of different lines that share a bucket, one of them its leader."""
     ensure_package_on_workers(docs.sparkSession)
@@ -96,11 +92,11 @@ def candidate_pairs(docs: DataFrame) -> DataFrame:
                 continue
             ids = np.repeat(np.fromiter(lines, np.uint64, len(lines)), BANDS)
             bucket = band_keys(list(lines.values())).ravel()
-            rank = ids ^ _mixed(bucket)  # another order, and so another leader, in every bucket
-            yield leader_rows(bucket, rank, {"line": ids})
+            yield leader_rows(bucket, ids ^ bucket, {"line": ids})
 
     members = docs.select("text").mapInArrow(hashed, member_schema(["line"]))
-    pairs = link_to_leaders(members, ["line"]).where("line <> lead_line")
+    # Hashes are compared after mixing in the bucket: another order, and so another leader, in every bucket.
+    pairs = link_to_leaders(members, ["line"], F.col("line").bitwiseXOR(F.col("bucket"))).where("line <> lead_line")
     return pairs.select(F.least("line", "lead_line").alias("a"), F.greatest("line", "lead_line").alias("b")).distinct()
 
 
@@ -151,6 +147,13 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     return later.select("doc_id", "line_no")
 
 
+def _without(text: str | None, removed_lines: list[int] | None) -> str | None:
+    if text is None:
+        return None
+    removed = set(removed_lines)
+    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in removed)
+
+
 def without_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``docs`` without its repeated lines; n_chars, where present, is the length of what is left.
 
@@ -160,13 +163,17 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     removed = repeated_lines(docs, min_similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("removed_lines"))
     removed = materialize(removed.withColumnRenamed("doc_id", "removed_from"), "removed-lines")
     rows = docs.select(F.struct("*").alias("row")).join(
-        removed, F.coalesce("row.doc_id", F.lit(2**63 - 1)) == F.col("removed_from"), "left")
-    lines = F.split("row.text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
-    left = F.transform(stay, lambda i: F.get(lines, i))
-    text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
-    rows = rows.select("row", "removed_lines", text.alias("new_text")).where("removed_lines is null or trim(new_text) <> ''")
-    changed = {"text": F.col("new_text")}
+        small_side(removed, lists="removed_lines"), F.coalesce("row.doc_id", F.lit(2**63 - 1)) == F.col("removed_from"), "left")
+
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, removed_lines: pa.Array) -> pa.Array:
+        return pa.array((_without(text.as_py(), gone.as_py()) for text, gone in zip(texts, removed_lines)), pa.string())
+
+    changed_text = F.when(F.col("removed_lines").isNotNull(), F.col("row.text"))
+    # Marked as not deterministic so that the filter below does not compute it once more.
+    rows = rows.withColumn("new_text", rest.asNondeterministic()(changed_text, "removed_lines")).where(
+        "removed_lines is null or trim(new_text) <> ''")
+    changed = {"text": F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(F.col("new_text"))}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         changed["n_chars"] = F.when(F.col("removed_lines").isNull(), F.col("row.n_chars")).otherwise(F.length("new_text").cast(kind))

@@ -73,7 +73,7 @@ def seed_matches(docs: DataFrame) -> DataFrame:
 
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     members = rows.mapInArrow(found, member_schema(["doc", "at"]))
-    return link_to_leaders(members, ["doc", "at"]).where("doc <> lead_doc")
+    return link_to_leaders(members, ["doc", "at"], F.col("doc")).where("doc <> lead_doc")
 
 
 class HighestBefore:
