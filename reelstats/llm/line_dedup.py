@@ -114,7 +114,7 @@ def similar_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
     lines = docs.select(F.explode(F.split("text", "\n")).alias("content")).where("content <> ''").select(
         F.xxhash64("content").alias("line"), "content")
     lines = lines.join(small_side(wanted), "line", "left_semi")
-    contents = materialize(lines.groupBy("line").agg(F.min("content").alias("content")), "line-contents")
+    contents = lines.groupBy("line").agg(F.min("content").alias("content"))  # both joins below share its shuffle
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:

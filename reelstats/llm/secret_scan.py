@@ -2,8 +2,9 @@
 
 Three patterns find keyword assignments, access keys and long hex strings. They
 also label training samples: what they match is written like a random string, and
-the other long words of the corpus are ordinary identifiers. From both samples a
-first-order Markov model over characters is counted. A word that no pattern covers
+the other long words of the corpus are ordinary identifiers, unless a letter follows
+a digit in them, as in almost every random string that no pattern covers. From both
+samples a first-order Markov model over characters is counted. A word that no pattern covers
 is reported as ``random`` when the random-string model explains it better than the
 identifier model by a margin per character.
 
@@ -30,6 +31,7 @@ PATTERNS = (
 RANDOM_KIND = "random"
 WORD = r"([A-Za-z0-9+/_=-]{16,})"
 TRAINING_WORD = r"([A-Za-z0-9+/_=-]{10,})"
+MIXED = "[0-9][A-Za-z]"
 #: Natural logarithm of the likelihood ratio that a random string needs per character.
 MARGIN = 0.5
 CODES = 128
@@ -81,7 +83,7 @@ def learn_ratios(found: DataFrame) -> list[float]:
     """
     secrets = found.select(F.explode("base.value").alias("word"), F.lit(True).alias("random"))
     values = F.array_distinct(F.flatten(F.transform("base.value", lambda v: F.regexp_extract_all(v, F.lit(TRAINING_WORD)))))
-    words = F.array_except(F.regexp_extract_all("text", F.lit(TRAINING_WORD)), values)
+    words = F.filter(F.array_except(F.regexp_extract_all("text", F.lit(TRAINING_WORD)), values), lambda w: ~w.rlike(MIXED))
     plain = found.select(F.explode(words).alias("word"), F.lit(False).alias("random"))
     pairs = secrets.union(plain).select("random", F.explode(transitions(F.col("word"))).alias("pair"))
     counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
