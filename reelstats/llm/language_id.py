@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ ORDER = 3
 SAMPLE_DOCUMENTS = 3000
 MAX_CONTEXTS = 10_000
 BYTES_AT_ONCE = 1 << 18
+TEXT_BYTES_AT_ONCE = 1 << 22
 UNDETERMINED = "und"
 #: What a text is taken to follow.
 BEFORE_TEXT = b"\n" * ORDER
@@ -58,7 +60,7 @@ class Model:
             context = (s[:-3] * width + s[1:-2]) * width + s[2:-1]
             bits = self.bits[self.nodes[context] * width + s[3:]]
             end = at + len(bits)
-            inside = np.flatnonzero((firsts < end) & (firsts + sizes > at))
+            inside = np.flatnonzero((sizes > 0) & (firsts < end) & (firsts + sizes > at))
             if not len(inside):
                 continue
             # Texts alternate with what stands between them; only the former count.
@@ -157,14 +159,18 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         fit = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False)) if model.languages else np.empty(0, np.int64)
         lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if len(fit):
-            bits = model.code_lengths(texts.take(pa.array(fit)).cast(pa.binary()).to_pylist())
+            sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)[fit]
+            parts = np.split(fit, np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_BYTES_AT_ONCE)) + 1)
+            bits = np.concatenate([model.code_lengths(texts.take(pa.array(part)).cast(pa.binary()).to_pylist()) for part in parts])
             lang[fit] = np.array(model.languages, object)[bits.argmin(axis=1)]
             score[fit] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], names=["lang_pred", "score"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     others = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*others, predict("text", has_letter).alias("prediction")).select(*others, "prediction.*")
+    # Marked as not deterministic so that a later filter on the prediction does not compute it once more.
+    prediction = predict.asNondeterministic()("text", has_letter).alias("prediction")
+    return docs.select(*others, prediction).select(*others, "prediction.*")
 
 
 def held_out() -> F.Column:
