@@ -16,9 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.session import ensure_package_on_workers
 from reelstats.sources import storage
 
 BROADCAST_ROWS = 1_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 2000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +29,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and let Python workers see at most ``BATCH_ROWS`` rows at once.
+
+    Texts are long, and Spark's usual 10,000 of them, with what is computed from them,
+    take hundreds of megabytes per worker. A smaller setting of the session stays.
+    """
+    ensure_package_on_workers(spark)
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one intermediate table."""
     return f"{storage.checkpoint_root(spark)}/corpus-work/{name}-{uuid.uuid4().hex}"

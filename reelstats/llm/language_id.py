@@ -23,8 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import read_table
-from reelstats.session import ensure_package_on_workers
+from reelstats.llm.common import prepare_workers, read_table
 
 ORDER = 3
 SAMPLE_DOCUMENTS = 3000
@@ -128,7 +127,7 @@ def build_model(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
 
 def learn(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Model:
     """Learn from ``labelled`` (doc_id, lang, text), taking about ``sample_documents`` per language at most."""
-    ensure_package_on_workers(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy("lang").collect()  # a row per language
     if not sizes:
@@ -150,7 +149,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     to the language that sorts first. Existing columns of these names are replaced.
     """
     spark = docs.sparkSession
-    ensure_package_on_workers(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")

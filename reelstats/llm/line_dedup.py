@@ -23,10 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import materialize, read_table, small_side
+from reelstats.llm.common import materialize, prepare_workers, read_table, small_side
 from reelstats.llm.components import connected_components
 from reelstats.llm.leaders import leader_rows, link_to_leaders, member_schema
-from reelstats.session import ensure_package_on_workers
 
 SHINGLE_CHARS = 7
 BANDS = 7
@@ -82,7 +81,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 def candidate_pairs(docs: DataFrame) -> DataFrame:
     """(line, lead_line): hashes of different lines that share a bucket, one of them its leader."""
-    ensure_package_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def hashed(batches):
         for batch in batches:

@@ -23,9 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import materialize, read_table, small_side, sorted_groups
+from reelstats.llm.common import materialize, prepare_workers, read_table, small_side, sorted_groups
 from reelstats.llm.leaders import leader_rows, link_to_leaders, member_schema
-from reelstats.session import ensure_package_on_workers
 
 SEED_WORDS = 7
 WINDOW = 10
@@ -59,7 +58,7 @@ def seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def seed_matches(docs: DataFrame) -> DataFrame:
     """(doc, at, lead_doc, lead_at): word positions at which a document repeats a seed of a smaller doc_id."""
-    ensure_package_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def found(batches):
         for batch in batches:

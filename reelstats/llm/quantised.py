@@ -21,10 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import in_bounded_groups, materialize, read_table, small_side, sorted_groups
+from reelstats.llm.common import in_bounded_groups, materialize, prepare_workers, read_table, small_side, sorted_groups
 from reelstats.llm.components import connected_components
 from reelstats.llm.vectors import matrix, one_row_per_id, usable
-from reelstats.session import ensure_package_on_workers
 
 SAMPLE_VECTORS = 20_000
 ROUNDS = 50
@@ -83,7 +82,7 @@ def near_pairs(classes: DataFrame, tables: int = TABLES, min_cosine: float = MIN
     ``links`` adds up the copies of the classes linked to this one.
     """
     spark = classes.sparkSession
-    ensure_package_on_workers(spark)
+    prepare_workers(spark)
     share = SAMPLE_VECTORS / max(1, classes.count())
     sampled = classes.where(F.pmod(F.xxhash64("class_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
     sample = sampled.select("embedding").toArrow()

@@ -23,9 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import in_bounded_groups, materialize, read_table, sorted_groups
+from reelstats.llm.common import in_bounded_groups, materialize, prepare_workers, read_table, sorted_groups
 from reelstats.llm.components import connected_components
-from reelstats.session import ensure_package_on_workers
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -57,7 +56,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint as a signed long) per row of ``docs``."""
-    ensure_package_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
@@ -99,7 +98,7 @@ def _signed(mask: int) -> int:
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) between the distinct longs in ``fingerprint`` that connect all pairs within ``max_bits`` bits."""
-    ensure_package_on_workers(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     keys = F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(_signed(mask))))
                      for i, mask in enumerate(block_masks(max_bits))))
     rows = prints.select("fingerprint", F.explode(keys).alias("bucket"))

@@ -21,13 +21,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import read_table
-from reelstats.session import ensure_package_on_workers
+from reelstats.llm.common import prepare_workers, read_table
 
 #: The pre-token pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_TOKENS = 200_000
+REMEMBERED_TOKENS = 50_000
 REMEMBERED_LENGTH = 64
 #: A printable character for every byte, none of which sentencepiece treats specially.
 BYTE_CHARS = {b: chr(0x4E00 + b) for b in range(256)}
@@ -107,7 +106,7 @@ def _codec(model: bytes) -> Codec:
 def _with_coded(docs: DataFrame, source: str, target: str, ranks_path: str, step) -> DataFrame:
     """``docs`` with the binary column ``target``, computed from ``source`` by ``step(codec, value)``."""
     spark = docs.sparkSession
-    ensure_package_on_workers(spark)
+    prepare_workers(spark)
     model = spark.sparkContext.broadcast(serialise_model(read_ranks(ranks_path)))  # as large as the vocabulary
 
     @F.arrow_udf("binary")

@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import materialize, read_table
+from reelstats.llm.common import materialize, prepare_workers, read_table
 from reelstats.llm.vectors import matrix, one_row_per_id, usable
-from reelstats.session import ensure_package_on_workers
 
 TOP = 5
 QUERY_STEP = 50
@@ -79,7 +78,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> DataFram
     hold a NULL or non-finite component take no part; of a repeated vec_id the
     smallest vector counts; shorter vectors are filled up with zeros.
     """
-    ensure_package_on_workers(candidates.sparkSession)
+    prepare_workers(candidates.sparkSession)
     asked = materialize(one_row_per_id(queries.where(usable("embedding"))), "queries")
     stored = materialize(one_row_per_id(candidates.where(usable("embedding"))), "candidates")
     query_blocks = max(1, math.ceil(asked.count() / QUERY_ROWS))

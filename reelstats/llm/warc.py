@@ -28,8 +28,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import materialize, read_table, work_path
-from reelstats.session import ensure_package_on_workers
+from reelstats.llm.common import materialize, prepare_workers, read_table, work_path
 
 MIN_SHARED_BYTES = 100
 ARCHIVE_BYTES = 256 << 20
@@ -87,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ``folder`` must be storage that all executors reach. A NULL html is an empty
     payload. Archives are closed at about 256 MB.
     """
-    ensure_package_on_workers(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage, root = open_storage(folder)
@@ -269,7 +268,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     For revisits payload_bytes is the size that the HTTP headers state and payload
     is empty. An empty archive gives no row.
     """
-    ensure_package_on_workers(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [column.split()[0] for column in READ_SCHEMA.split(", ")]
