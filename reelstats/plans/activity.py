@@ -57,44 +57,12 @@ FROM rating_log WHERE rating_ts IS NOT NULL GROUP BY 1
 
 
 SESSION_BUCKET_SECONDS = 3600
-HEAVY_VIEWER_ROWS = 1_000_000
 
 
 def user_sessions(spark: SparkSession, source: "str | Tables", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions per viewer: a new one starts after more than ``gap_seconds`` without a row.
-
-    Viewers are split by volume. Viewers with more than ``HEAVY_VIEWER_ROWS``
-    rows (there are at most rows / HEAVY_VIEWER_ROWS of them, so their id list
-    is small enough to broadcast) go through :func:`bucketed_sessions`, which
-    never gathers one viewer's rows in one task. All other viewers use Spark's
-    session windows, which sort each viewer's rows in one task.
-    """
+    """Sessions per viewer: a new one starts after more than ``gap_seconds`` without a row."""
     ratings = timed(tables(spark, source).ratings).select("user_id", "movie_id", "rating_ts")
-    heavy = (
-        ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > HEAVY_VIEWER_ROWS)
-        .select("user_id")
-    )
-    light = window_sessions(ratings.join(F.broadcast(heavy), "user_id", "left_anti"), gap_seconds)
-    hot = bucketed_sessions(ratings.join(F.broadcast(heavy), "user_id", "left_semi"), gap_seconds)
-    return light.unionByName(hot)
-
-
-def window_sessions(ratings: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sessions with Spark's session windows.
-
-    Each row opens a window of ``gap`` seconds; a window starting no later than
-    the current session's end joins it, so a gap of exactly ``gap`` continues a
-    session and a longer one starts a new session.
-    """
-    rows = ratings.select("user_id", "movie_id", "rating_ts", F.timestamp_seconds("rating_ts").alias("event_time"))
-    window = F.session_window("event_time", f"{gap_seconds} seconds")
-    return rows.groupBy("user_id", window.alias("session")).agg(
-        F.min("rating_ts").alias("session_start"),
-        F.max("rating_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("view_count"),
-        F.countDistinct("movie_id").alias("movie_count"),
-    ).select("user_id", "session_start", "session_end", "view_count", "movie_count")
+    return bucketed_sessions(ratings, gap_seconds)
 
 
 def bucketed_sessions(ratings: DataFrame, gap_seconds: int) -> DataFrame:
@@ -208,12 +176,10 @@ FROM rating_log GROUP BY 1
 def movie_monthly_trend(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Per catalogue film and UTC month: rows, ratings and mean rating."""
     t = tables(spark, source)
-    ratings = known_films(timed(t.ratings), t.films)
-    return (
-        ratings.groupBy("movie_id", month_start("rating_ts").alias("month_start"))
-        .agg(F.count(F.lit(1)).alias("view_count"), F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum"))
-        .select("movie_id", "month_start", "view_count", "rating_count", mean().alias("avg_rating"))
-    )
+    per_month = timed(t.ratings).groupBy("movie_id", month_start("rating_ts").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("view_count"), F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+    return known_films(per_month, t.films).select(
+        "movie_id", "month_start", "view_count", "rating_count", mean().alias("avg_rating"))
 
 
 MOVIE_MONTHLY_TREND_SQL = f"""

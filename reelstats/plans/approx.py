@@ -7,9 +7,8 @@ however many rows a group has.
 - Distinct viewers: HyperLogLog (``approx_count_distinct`` and the DataSketches
   ``hll_sketch_agg`` / ``hll_union_agg``), relative standard error well under the
   5% allowed.
-- Median rating: the Greenwald-Khanna summary behind ``percentile_approx``; with
-  accuracy 10000 the rank error is at most 0.01% of the rows, and summaries of
-  fewer than 10000 values are exact.
+- Median rating: ratings take few values, so a film's counts per value are smaller
+  than any sketch, and exact.
 - Most-rated films: the DataSketches frequent-items sketch behind
   ``approx_top_k``; with 10000 tracked items every count is within
   3.5 / 10000 of all rows, inside the 0.1% allowed.
@@ -17,7 +16,7 @@ however many rows a group has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import distinct_genres, event_date
@@ -27,7 +26,6 @@ from reelstats.sources.tables import Tables, tables
 
 DISTINCT_RSD = 0.01
 HLL_LG_K = 14
-MEDIAN_ACCURACY = 10000
 TRACKED_ITEMS = 10000
 
 
@@ -42,30 +40,29 @@ def approx_daily_distinct_users(spark: SparkSession, source: "str | Tables") ->
 def approx_distinct_raters_per_genre(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Estimated distinct viewers per genre of catalogue films.
 
-    The log is reduced to one HyperLogLog sketch of viewers per film; the
-    sketches, not the rows, meet the catalogue and are unioned per genre.
+    Every task keeps one HyperLogLog sketch of viewers per genre, and only the
+    sketches are shuffled.
     """
     t = tables(spark, source)
-    per_film = known_films(t.ratings.select("movie_id", "user_id"), t.films).groupBy("movie_id").agg(
-        F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch")
-    )
     per_genre = (
-        per_film.join(t.films.select("movie_id", "genres"), "movie_id", "inner")
-        .select(F.explode(distinct_genres("genres")).alias("genre"), "sketch")
+        t.ratings.select("movie_id", "user_id").join(t.films.select("movie_id", "genres"), "movie_id", "inner")
+        .select(F.explode(distinct_genres("genres")).alias("genre"), "user_id")
         .groupBy("genre")
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"))
     )
     return per_genre.select("genre", F.hll_sketch_estimate("sketch").alias("approx_users"))
 
 
 def approx_median_rating_per_movie(spark: SparkSession, source: "str | Tables") -> DataFrame:
-    """Each catalogue film's lower median rating, estimated within 0.01% of its rank."""
+    """Each catalogue film's lower median rating, from its counts per rating value."""
     t = tables(spark, source)
-    rated = known_films(t.ratings.where(F.col("rating").isNotNull()).select("movie_id", "rating"), t.films)
-    return rated.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("rating_count"),
-        F.percentile_approx("rating", 0.5, MEDIAN_ACCURACY).alias("approx_median"),
-    )
+    per_value = t.ratings.where(F.col("rating").isNotNull()).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    film = Window.partitionBy("movie_id")
+    placed = known_films(per_value, t.films).select(
+        "movie_id", "rating", F.sum("n").over(film).alias("rating_count"),
+        F.sum("n").over(film.orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)).alias("up_to_here"))
+    return placed.where(2 * F.col("up_to_here") >= F.col("rating_count")).groupBy("movie_id", "rating_count").agg(
+        F.min("rating").alias("approx_median")).select("movie_id", "rating_count", "approx_median")
 
 
 def approx_top_movies_by_views(spark: SparkSession, source: "str | Tables", n: int = 10) -> DataFrame:

@@ -138,7 +138,7 @@ GROUP BY 1
 def users_without_ratings(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Viewers that no rating row refers to."""
     t = tables(spark, source)
-    return t.viewers.join(t.ratings.select("user_id"), "user_id", "left_anti").select(
+    return t.viewers.join(t.ratings.select("user_id").distinct(), "user_id", "left_anti").select(
         "user_id", "gender", "age", "occupation_id"
     )
 

@@ -42,16 +42,16 @@ def data_quality_report(spark: SparkSession, source: "str | Tables") -> DataFram
         t.viewers.select("user_id", F.lit(True).alias("known")), "user_id", "left"
     )
     unknown_user = per_user.agg(
-        F.sum("n").alias("total"), F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("unknown_user")
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("unknown_user")
     )
     per_movie = r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).join(
         t.films.select("movie_id", F.lit(True).alias("known")), "movie_id", "left"
     )
     unknown_movie = per_movie.agg(
-        F.sum("n").alias("total"), F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("unknown_movie")
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("unknown_movie")
     )
     repeats = r.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.sum("n").alias("total"), (F.sum("n") - F.count(F.lit(1))).alias("repeated_row")
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"), (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).alias("repeated_row")
     )
     v = t.viewers.join(
         F.broadcast(t.occupations.select("occupation_id", F.lit(True).alias("known"))), "occupation_id", "left"
@@ -214,7 +214,7 @@ SELECT DISTINCT user_id, movie_id, rating, rating_ts, received_at FROM (
 def unrated_movies(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Catalogue films that no rating row refers to."""
     t = tables(spark, source)
-    return t.films.join(t.ratings.select("movie_id"), "movie_id", "left_anti").select("movie_id", "title")
+    return t.films.join(t.ratings.select("movie_id").distinct(), "movie_id", "left_anti").select("movie_id", "title")
 
 
 UNRATED_MOVIES_SQL = "SELECT movie_id, title FROM films WHERE movie_id NOT IN (SELECT movie_id FROM rating_log)"

@@ -56,6 +56,23 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path of ``path`` in its file system, without scheme, escapes or a trailing slash."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toUri().getPath()
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Put the completion marker into ``folder``, for outputs that several writes make up."""
+    fs, marker = _fs(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.create(marker).close()
+
+
+def new_version(path: str) -> str:
+    """A fresh version folder of the output at ``path``, later than all before."""
+    return f"{path.rstrip('/')}/{_new_version()}"
+
+
 def _new_version() -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{VERSION_PREFIX}{now}-{uuid.uuid4().hex[:8]}"

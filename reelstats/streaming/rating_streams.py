@@ -139,30 +139,35 @@ def stream_hourly_rating_counts(
     Rows arriving more than ``ALLOWED_LATENESS_SECONDS`` after their event are
     written to ``too_late``; the rest feed an hourly window aggregation in append
     mode, so each window is written once, after the watermark (a day plus clock
-    slack behind the latest event seen) has passed its end. The watermark is never
-    tighter than the lateness rule, so it drops none of the rows the rule keeps.
+    slack behind the latest event seen) has passed its end. Rows stamped further
+    ahead of their arrival than the clock slack would drag the watermark past rows
+    that are on time, so they go to ``ahead`` and are counted from there. With files
+    landing in order of arrival, the watermark then drops no row that the rule keeps.
 
-    The returned result is the finalized windows plus the windows still open when
-    the landed files ran out, read from the query's state store.
+    The returned result adds up the finalized windows, the windows still open when
+    the landed files ran out, read from the query's state store, and the rows ahead.
     """
     out, state = _paths(spark, "hourly_rating_counts", out_dir, checkpoint)
     rows = rating_stream(spark, landing, files_per_batch).where(F.col("rating_ts").isNotNull())
     delay = epoch_seconds("received_at") - F.col("rating_ts")
     too_late = rows.where(delay > ALLOWED_LATENESS_SECONDS)
-    on_time = rows.where(delay <= ALLOWED_LATENESS_SECONDS).select(F.timestamp_seconds("rating_ts").alias("event_time"))
+    ahead = rows.where(delay < -CLOCK_SKEW_SECONDS)
+    on_time = rows.where(delay.between(-CLOCK_SKEW_SECONDS, ALLOWED_LATENESS_SECONDS)).select(
+        F.timestamp_seconds("rating_ts").alias("event_time"))
     windows = (
-        on_time.withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS + CLOCK_SKEW_SECONDS} seconds")
+        on_time.withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS + 2 * CLOCK_SKEW_SECONDS} seconds")
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("view_count"))
         .select(F.col("window.start").alias("window_start"), "view_count")
     )
-    late_query = (
-        too_late.writeStream.format("parquet")
-        .option("path", f"{out}/too_late")
-        .option("checkpointLocation", f"{state}/too_late")
+    side_queries = [
+        side.writeStream.format("parquet")
+        .option("path", f"{out}/{name}")
+        .option("checkpointLocation", f"{state}/{name}")
         .trigger(availableNow=True)
         .start()
-    )
+        for name, side in (("too_late", too_late), ("ahead", ahead))
+    ]
     window_query = (
         windows.writeStream.format("parquet")
         .outputMode("append")
@@ -171,10 +176,14 @@ def stream_hourly_rating_counts(
         .trigger(availableNow=True)
         .start()
     )
-    _finish(late_query)
-    _finish(window_query)
+    for query in (*side_queries, window_query):
+        _finish(query)
     final = spark.read.schema("window_start timestamp, view_count bigint").parquet(f"{out}/windows")
-    return final.unionByName(open_windows(spark, f"{state}/windows"))
+    early = spark.read.schema(schemas.RATING_LOG).parquet(f"{out}/ahead").groupBy(
+        F.window(F.timestamp_seconds("rating_ts"), "1 hour").alias("window")).agg(F.count(F.lit(1)).alias("view_count"))
+    parts = final.unionByName(open_windows(spark, f"{state}/windows")).unionByName(
+        early.select(F.col("window.start").alias("window_start"), "view_count"))
+    return parts.groupBy("window_start").agg(F.sum("view_count").alias("view_count"))
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -272,12 +281,11 @@ def stream_ingest_rating_files(
     from reelstats.sources import dat_text
 
     out, state = _paths(spark, "ingest_ratings", out_dir, checkpoint)
-    root_path = root.rstrip("/").split("://", 1)[-1]
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = dat_text.number_lines(
             batch.select(F.input_file_name().alias("path"), F.input_file_block_start().alias("block_start"), F.col("value").alias("line")),
-            root_path,
+            root,
         )
         classified = dat_text.classify(lines.where(F.col("file_name").startswith("ratings/")))
         storage.append_batch(dat_text.records(classified, "ratings"), f"{out}/ratings", batch_id)

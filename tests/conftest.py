@@ -14,10 +14,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

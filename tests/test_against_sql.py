@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
-from oracle import assert_matches_sql
+from oracle import assert_matches_sql, data_dir
 from reelstats.plans import activity, audience, catalog, enriched, ingest, quality, rankings, reports, similarity, stats
 
 CASES = {

@@ -145,6 +145,22 @@ def test_text_files_round_trip(spark, tmp_path):
         ("occupations.dat", 1, "0::unspecified"), ("occupations.dat", 2, "1::teacher")]
 
 
+@pytest.mark.parametrize("form", ["{}", "{}/", "file:{}", "file://{}", "{}/../with space+%"])
+def test_file_names_for_any_form_of_the_folder(spark, tmp_path, monkeypatch, form):
+    delivery = tmp_path / "with space+%"
+    (delivery / "users").mkdir(parents=True)
+    (delivery / "users" / "part 1.dat").write_bytes(b"1::F::25::3::12345\n")
+    root = form.format(delivery)
+    assert [r["file_name"] for r in dat_text.read_dat_files(spark, root).collect()] == ["users/part 1.dat"]
+    assert dat_text.delivery_tables(spark, root).viewers.count() == 1
+
+
+def test_a_file_outside_the_folder_fails(spark, tmp_path):
+    lines = spark.createDataFrame([("file:///elsewhere/users/a.dat", 0, "1::F::25::3::12345")], "path string, block_start long, line string")
+    with pytest.raises(Exception, match="is not below"):
+        dat_text.number_lines(lines, str(tmp_path)).collect()
+
+
 def test_line_numbers_survive_file_splits(spark, tmp_path):
     delivery = tmp_path / "big"
     (delivery / "ratings").mkdir(parents=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle import data_dir
 from reelstats.plans import audience, catalog, rankings, reports, stats
 from reelstats.sources.tables import Tables
 

@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle import data_dir
+from reelstats import schemas
 from reelstats.plans import models, quality
 from reelstats.sources import storage
 from reelstats.sources.tables import Tables
@@ -35,7 +36,7 @@ def test_prediction_beats_film_mean_on_held_out_pairs(spark, tables, tmp_path):
     assert 1.0 <= scores["lo"] and scores["hi"] <= 5.0
     saved = [p for p in os.listdir(tmp_path / "model") if p.startswith(storage.VERSION_PREFIX)]
     assert len(saved) == 1
-    again = models.load_rating_model(spark, str(tmp_path / "model" / saved[0])).predict(test.select("user_id", "movie_id"))
+    again = models.latest_rating_model(spark, str(tmp_path / "model")).predict(test.select("user_id", "movie_id"))
     assert again.count() == scores["n"]
 
 
@@ -55,6 +56,16 @@ def test_recommendations_exclude_rated_films(spark, tables):
     assert recs.groupBy("user_id").agg(F.max("rank").alias("m")).where(F.col("m") > 5).count() == 0
 
 
+def test_every_viewer_gets_what_is_left(spark):
+    # Made up: one viewer has rated all films but two, one has rated nothing.
+    films = spark.createDataFrame([(i, f"Film {i} (2000)", "Drama") for i in range(80)], "movie_id long, title string, genres string")
+    viewers = spark.createDataFrame([(u, "M", 25, 1, "12345") for u in range(6)], schemas.VIEWERS)
+    rows = [(1, m, 5.0, m, None) for m in range(78)] + [(u, m, 4.0, m, None) for u in (2, 3, 4, 5) for m in range(u, 40, u)]
+    ratings = spark.createDataFrame(rows, schemas.RATING_LOG)
+    recs = models.recommend_movies_per_user(spark, Tables.from_frames(spark, rating_log=ratings, viewers=viewers, films=films), n=10)
+    assert {r["user_id"]: r["count"] for r in recs.groupBy("user_id").count().collect()} == {0: 10, 1: 2, 2: 10, 3: 10, 4: 10, 5: 10}
+
+
 def test_taste_clusters_are_stable(spark, tables):
     first = {r["user_id"]: r["cluster"] for r in models.viewer_taste_clusters(spark, tables, k=4).collect()}
     second = {r["user_id"]: r["cluster"] for r in models.viewer_taste_clusters(spark, tables, k=4).collect()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from oracle import data_dir
 from reelstats.plans import activity, audience, catalog, ingest, quality, rankings, stats
 
 

@@ -6,8 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_dir
-from oracle import duck_for
+from oracle import data_dir, duck_for
 from reelstats.plans import approx
 
 

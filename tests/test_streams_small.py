@@ -38,6 +38,17 @@ def test_hourly_counts_keep_rows_up_to_a_day_late(spark, tmp_path):
     assert late == [4]
 
 
+def test_a_row_far_ahead_pushes_out_no_others(spark, tmp_path):
+    days = [HOUR + 86400 * i for i in range(4)]
+    landing = _land(spark, str(tmp_path / "in"), [
+        [(1, 1, 4.0, days[0] + 864_000, days[0])], [(2, 1, 4.0, days[0], days[0] + 60)],
+        [(3, 1, 4.0, days[1], days[2])], [(4, 1, 4.0, days[2], days[3] - 60), (5, 1, 4.0, days[0] + 864_000, days[3])]])
+    for _ in range(2):
+        result = rating_streams.stream_hourly_rating_counts(spark, landing, str(tmp_path / "out"))
+        assert {r["window_start"]: r["view_count"] for r in result.collect()} == {
+            _at(days[0]): 1, _at(days[1]): 1, _at(days[2]): 1, _at(days[0] + 864_000): 2}
+
+
 def test_upsert_keeps_last_arrival_and_ties(spark, tmp_path):
     landing = _land(spark, str(tmp_path / "in"), [
         [(1, 1, 4.0, 100, 1000), (1, 1, 5.0, 90, 1000), (2, 1, 3.0, 50, 900)],
