@@ -3,8 +3,8 @@
 1. Seeds: hashes of ``SEED_WORDS`` words in a row, thinned to the smallest of every
    ``WINDOW`` neighbours. Two texts that share 16 words in a row share a seed.
 2. Seeds join documents: each occurrence is matched with the one in the smallest
-   doc_id that has the seed, so a passage in a thousand documents gives a thousand
-   matches and not a million.
+   doc_id that has the seed, of those read together with it or of all, so a passage
+   in a thousand documents gives a thousand matches and not a million.
 3. The matches of two documents are chained: a chain goes forward in both texts,
    its score is the words covered less a cost for gaps, and the best predecessor is
    looked up in a Fenwick tree over the positions in the other text.
@@ -223,7 +223,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
             out.append((s + i, e + i, ls + j, le + j, identity))
         return pd.DataFrame(out, columns=["start", "end", "lead_start", "lead_end", "identity"])
 
-    result = rows.withColumn("passage", aligned("start", "lead_start", "last", "own", "other"))
+    # Marked as not deterministic so that the filter below does not align once more.
+    result = rows.withColumn("passage", aligned.asNondeterministic()("start", "lead_start", "last", "own", "other"))
     return (result.select(
         F.col("doc").alias("doc_id"), F.col("passage.start").alias("start_word"), F.col("passage.end").alias("end_word"),
         F.col("lead_doc").alias("lead_doc_id"), F.col("passage.lead_start").alias("lead_start_word"),
