@@ -114,7 +114,8 @@ def _with_coded(docs: DataFrame, source: str, target: str, ranks_path: str, step
         codec = _codec(model.value)
         return pa.array((step(codec, value.as_py()) for value in values), pa.binary())
 
-    return docs.withColumn(target, coded(source))
+    # Marked as not deterministic so that what is computed from the column does not compute it once more.
+    return docs.withColumn(target, coded.asNondeterministic()(source))
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
