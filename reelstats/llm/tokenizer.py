@@ -13,6 +13,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED_TOKENS = 50_000
 REMEMBERED_LENGTH = 64
-#: A printable character for every byte, none of which sentencepiece treats specially.
-BYTE_CHARS = {b: chr(0x4E00 + b) for b in range(256)}
-CHAR_BYTES = {ord(c): b for b, c in BYTE_CHARS.items()}
+#: Bytes stand as the 256 printable characters from here on, none of which sentencepiece treats specially.
+FIRST_CHAR = 0x4E00
+CHAR_BYTES = {FIRST_CHAR + b: b for b in range(256)}
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -40,8 +42,11 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranked[i] for i in range(len(ranked))]
 
 
-def as_piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(BYTE_CHARS)
+def as_pieces(tokens: list[bytes]) -> list[str]:
+    """``tokens`` with every byte as its printable character, mapped together and cut apart again."""
+    mapped = (np.frombuffer(b"".join(tokens), np.uint8) + np.uint16(FIRST_CHAR)).astype("<u2").tobytes().decode("utf-16-le")
+    ends = list(accumulate(map(len, tokens)))
+    return [mapped[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def serialise_model(tokens: list[bytes]) -> bytes:
@@ -49,8 +54,8 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     from sentencepiece import sentencepiece_model_pb2 as proto
 
     model = proto.ModelProto()
-    for rank, token in enumerate(tokens):
-        model.pieces.add(piece=as_piece(token), score=-float(rank), type=proto.ModelProto.SentencePiece.NORMAL)
+    for rank, piece in enumerate(as_pieces(tokens)):
+        model.pieces.add(piece=piece, score=-float(rank), type=proto.ModelProto.SentencePiece.NORMAL)
     model.pieces.add(piece="<unk>", score=0.0, type=proto.ModelProto.SentencePiece.UNKNOWN)
     model.trainer_spec.model_type = proto.TrainerSpec.BPE
     model.trainer_spec.unk_id = len(tokens)
@@ -71,6 +76,7 @@ class Codec:
         self.tokens = [piece.translate(CHAR_BYTES).encode("latin-1") for piece in pieces]
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words = self.split(text)
@@ -78,13 +84,15 @@ class Codec:
         try:
             return b"".join([known[word] for word in words])
         except KeyError:
-            new = [word for word in set(words) if word not in known]
-        coded = self.processor.encode([as_piece(word.encode("utf-8")) for word in new], num_threads=1)
-        fresh = {word: np.array(ids, "<u4").tobytes() for word, ids in zip(new, coded)}
-        out = b"".join([known[word] if word in known else fresh[word] for word in words])
-        if len(known) > REMEMBERED_TOKENS:
-            known.clear()
-        known.update((word, ids) for word, ids in fresh.items() if len(word) <= REMEMBERED_LENGTH)
+            missing = {word for word in words if word not in known}
+        found = {word: self.older[word] for word in missing if word in self.older}
+        new = [word for word in missing if word not in found]
+        coded = self.processor.encode(as_pieces([word.encode("utf-8") for word in new]), num_threads=1)
+        found.update((word, struct.pack(f"<{len(ids)}I", *ids)) for word, ids in zip(new, coded))
+        out = b"".join([known[word] if word in known else found[word] for word in words])
+        if len(known) > REMEMBERED_TOKENS:  # words met again since the last change move on, the others are forgotten
+            self.older, self.known = known, {}
+        self.known.update((word, ids) for word, ids in found.items() if len(word) <= REMEMBERED_LENGTH)
         return out
 
     def decode(self, ids: bytes) -> bytes:
