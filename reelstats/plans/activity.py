@@ -25,14 +25,21 @@ def timed(ratings: DataFrame) -> DataFrame:
 
 
 def daily_rating_counts(spark: SparkSession, source: "str | Tables") -> DataFrame:
-    """Per UTC event day: rows, distinct viewers, distinct films and mean rating."""
-    ratings = timed(tables(spark, source).ratings)
-    return ratings.groupBy(event_date("rating_ts").alias("rating_date")).agg(
-        F.count(F.lit(1)).alias("view_count"),
-        F.countDistinct("user_id").alias("user_count"),
-        F.countDistinct("movie_id").alias("movie_count"),
-        F.avg("rating").alias("avg_rating"),
-    )
+    """Per UTC event day: rows, distinct viewers, distinct films and mean rating.
+
+    The log is reduced to one row per day and viewer, and to one per day and film,
+    before the shuffles; only the days themselves are joined.
+    """
+    ratings = timed(tables(spark, source).ratings).withColumn("rating_date", event_date("rating_ts"))
+    viewers = ratings.groupBy("rating_date", "user_id").agg(
+        F.count(F.lit(1)).alias("view_count"), F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+    days = viewers.groupBy("rating_date").agg(
+        F.sum("view_count").alias("view_count"), F.count("user_id").alias("user_count"),
+        F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"))
+    films = ratings.select("rating_date", "movie_id").distinct().groupBy("rating_date").agg(
+        F.count("movie_id").alias("movie_count"))
+    return days.join(films, "rating_date").select(
+        "rating_date", "view_count", "user_count", "movie_count", mean().alias("avg_rating"))
 
 
 DAILY_RATING_COUNTS_SQL = f"""
