@@ -143,10 +143,12 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> str:
     written. Readers take one completed attempt per batch id, so a batch that
     failed half-way and was retried is counted once.
     """
-    done = completed_batches(df.sparkSession, path)
-    if batch_id in done:
-        return done[batch_id]
-    target = f"{path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    attempts = f"{path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}-"
+    fs, done = _fs(df.sparkSession, f"{attempts}*/{SUCCESS_MARKER}")
+    found = sorted(status.getPath().getParent().getName() for status in fs.globStatus(done) or [])
+    if found:
+        return f"{path.rstrip('/')}/{found[0]}"
+    target = f"{attempts}{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
