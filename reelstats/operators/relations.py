@@ -7,8 +7,7 @@ allows it, so the join sees one row per key instead of the raw log. Where a
 row-level join is unavoidable, the dimension side is left for Spark to size:
 it is broadcast when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
 and sort-merge joined otherwise, with adaptive execution splitting the skewed
-partitions. Only the occupation list, fixed at a couple of dozen rows, is
-broadcast by hint.
+partitions.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ def known_viewers(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
 
 def viewers_with_occupation(viewers: DataFrame, occupations: DataFrame) -> DataFrame:
     """Viewers whose occupation_id is a known code, with the occupation name."""
-    return viewers.join(F.broadcast(occupations), "occupation_id", "inner")
+    return viewers.join(occupations, "occupation_id", "inner")
 
 
 def viewer_attributes(viewers: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def data_quality_report(spark: SparkSession, source: "str | Tables") -> DataFram
         F.coalesce(F.sum("n"), F.lit(0)).alias("total"), (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).alias("repeated_row")
     )
     v = t.viewers.join(
-        F.broadcast(t.occupations.select("occupation_id", F.lit(True).alias("known"))), "occupation_id", "left"
+        t.occupations.select("occupation_id", F.lit(True).alias("known")), "occupation_id", "left"
     )
     viewer_checks = v.agg(
         F.count(F.lit(1)).alias("total"),
