@@ -2,36 +2,36 @@
 
 1. Every line gets a MinHash signature over its character shingles. Seven bands of
    three values make lines with a Jaccard similarity of 0.8 meet in a bucket with a
-   probability of 99 %. In each bucket the lines are linked to a leader, drawn anew
-   per bucket.
-2. For each such pair the exact Jaccard similarity of the shingle sets is computed
-   from the texts, and links below the limit are dropped.
+   probability of 99 %.
+2. The lines of a bucket are all compared with each other, large buckets in pairs of
+   blocks. Bit sketches of the shingle sets rule out most pairs without error; for
+   the others the exact Jaccard similarity is computed from the texts. Lines that
+   links join already are not compared again, so many copies give few links.
 3. Distributed union-find joins the links to components. Of all occurrences of the
    lines of a component, equal copies included, the first by doc_id and line number
    stays.
-
-A pair is compared where one of the two leads a bucket, not with every other member,
-so two lines of one component are joined through the leaders of their buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import materialize, prepare_workers, read_table, small_side
+from reelstats.llm.common import in_bounded_groups, materialize, prepare_workers, read_table, small_side, sorted_groups
 from reelstats.llm.components import connected_components
-from reelstats.llm.leaders import leader_rows, link_to_leaders, member_schema
 
 SHINGLE_CHARS = 7
 BANDS = 7
 ROWS_PER_BAND = 3
 MIN_SIMILARITY = 0.8
 CHARS_AT_ONCE = 1 << 17
+BLOCK_ROWS = 1024
+SKETCH_BITS = 2048
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 32, 2 * BANDS * ROWS_PER_BAND, dtype=np.uint32) | np.uint32(1)
 
 
@@ -57,15 +57,22 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[inside], np.cumsum(counts) - counts
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One 64-bit bucket key per line and band, equal where the band's MinHash values are equal."""
-    keys = np.empty((len(lines), BANDS), np.uint64)
+def _parts(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """(start, end) of consecutive parts of ``lines`` with about ``CHARS_AT_ONCE`` characters at most."""
     at = 0
     while at < len(lines):
         end, chars = at, 0
         while end < len(lines) and (end == at or chars + len(lines[end]) <= CHARS_AT_ONCE):
             chars += len(lines[end])
             end += 1
+        yield at, end
+        at = end
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One 64-bit bucket key per line and band, equal where the band's MinHash values are equal."""
+    keys = np.empty((len(lines), BANDS), np.uint64)
+    for at, end in _parts(lines):
         hashes, starts = shingle_hashes(lines[at:end])
         for band in range(BANDS):
             key = np.full(end - at, band + 1, np.uint64)
@@ -75,28 +82,42 @@ def band_keys(lines: list[str]) -> np.ndarray:
                 key = (key ^ smallest) * np.uint64(0x9E3779B97F4A7C15)
                 key ^= key >> np.uint64(29)
             keys[at:end, band] = key
-        at = end
     return keys
 
 
-def candidate_pairs(docs: DataFrame) -> DataFrame:
-    """(line, lead_line): hashes of different lines that share a bucket, one of them its leader."""
+def sketches(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per line the bits that its shingles' hashes set, as 64-bit words, and its number of shingles.
+
+    Each bit in which two lines differ stands for at least one shingle that only one of them has.
+    """
+    words, counts = np.empty((len(lines), SKETCH_BITS // 64), np.uint64), np.empty(len(lines), np.int64)
+    for at, end in _parts(lines):
+        hashes, starts = shingle_hashes(lines[at:end])
+        counts[at:end] = np.diff(starts, append=len(hashes))
+        bits = np.zeros((end - at) * SKETCH_BITS, bool)
+        bits[np.repeat(np.arange(end - at) * SKETCH_BITS, counts[at:end]) + hashes % np.uint32(SKETCH_BITS)] = True
+        words[at:end] = np.packbits(bits.reshape(-1, SKETCH_BITS), axis=1).view(np.uint64)
+    return words, counts
+
+
+def shared_buckets(docs: DataFrame) -> DataFrame:
+    """(bucket, line): the hashes of the lines in every bucket that holds different lines."""
     prepare_workers(docs.sparkSession)
 
     def hashed(batches):
         for batch in batches:
             lines = {xxhash.xxh64_intdigest(line.encode("utf-8"), 42): line
                      for text in batch.column(0) if text.is_valid for line in text.as_py().split("\n") if line}
-            if not lines:
-                continue
-            ids = np.repeat(np.fromiter(lines, np.uint64, len(lines)), BANDS)
-            bucket = band_keys(list(lines.values())).ravel()
-            yield leader_rows(bucket, ids ^ bucket, {"line": ids})
+            if lines:
+                ids = np.repeat(np.fromiter(lines, np.uint64, len(lines)), BANDS)
+                columns = {"bucket": band_keys(list(lines.values())).ravel(), "line": ids}
+                yield pa.RecordBatch.from_pydict({name: pa.array(values.view(np.int64)) for name, values in columns.items()})
 
-    members = docs.select("text").mapInArrow(hashed, member_schema(["line"]))
-    # Hashes are compared after mixing in the bucket: another order, and so another leader, in every bucket.
-    pairs = link_to_leaders(members, ["line"], F.col("line").bitwiseXOR(F.col("bucket"))).where("line <> lead_line")
-    return pairs.select(F.least("line", "lead_line").alias("a"), F.greatest("line", "lead_line").alias("b")).distinct()
+    members = materialize(docs.select("text").mapInArrow(hashed, "bucket long, line long"), "line-buckets")
+    shared = materialize(
+        members.groupBy("bucket").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("bucket"),
+        "shared-buckets")
+    return members.join(small_side(shared), "bucket", "left_semi").distinct()
 
 
 def similarity(left: str, right: str) -> float:
@@ -106,22 +127,43 @@ def similarity(left: str, right: str) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def links_within(lines: list[str], offsets: np.ndarray, min_similarity: float) -> list[tuple[int, int]]:
+    """Positions of similar lines that connect all similar lines of each group; groups begin at ``offsets``."""
+    words, counts = sketches(lines)
+    sizes = np.diff(offsets)
+    ends = np.repeat(offsets[1:], sizes)
+    part, links = np.arange(len(lines)), []
+    # Of n shingles in two sets, at most this share can stand in one set only.
+    apart = (1 - min_similarity) / (1 + min_similarity)
+    for step in range(1, int(sizes.max(initial=0))):
+        left = np.flatnonzero(np.arange(step, len(lines) + step) < ends)
+        left = left[part[left] != part[left + step]]
+        differing = np.bitwise_count(words[left] ^ words[left + step]).sum(axis=1, dtype=np.int64)
+        for a in left[differing <= apart * (counts[left] + counts[left + step]) + 1e-6].tolist():
+            b = a + step
+            if part[a] != part[b] and similarity(lines[a], lines[b]) >= min_similarity:
+                part[part == part[b]] = part[a]
+                links.append((a, b))
+    return links
+
+
 def similar_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(a, b): hashes of lines whose exact similarity is at least ``min_similarity``."""
-    pairs = materialize(candidate_pairs(docs), "line-pairs")
-    wanted = materialize(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "wanted-lines")
+    """(a, b): hashes of lines whose exact similarity is at least ``min_similarity``, enough to connect all such lines."""
+    members = materialize(shared_buckets(docs), "bucket-lines")
+    wanted = materialize(members.select("line").distinct(), "wanted-lines")
     lines = docs.select(F.explode(F.split("text", "\n")).alias("content")).where("content <> ''").select(
         F.xxhash64("content").alias("line"), "content")
-    lines = lines.join(small_side(wanted), "line", "left_semi")
-    contents = lines.groupBy("line").agg(F.min("content").alias("content"))  # both joins below share its shuffle
+    contents = lines.join(small_side(wanted), "line", "left_semi").groupBy("line").agg(F.min("content").alias("content"))
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([similarity(a, b) >= min_similarity for a, b in zip(left, right)])
+    def link(batches):
+        for table, offsets in sorted_groups(batches, "group_key"):
+            links = links_within(table.column("content").to_pylist(), offsets, min_similarity)
+            if links:
+                ids = table.column("line").to_numpy()[np.array(links)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], names=["a", "b"])
 
-    return (pairs.join(contents.select(F.col("line").alias("a"), F.col("content").alias("left_content")), "a")
-            .join(contents.select(F.col("line").alias("b"), F.col("content").alias("right_content")), "b")
-            .where(similar("left_content", "right_content")).select("a", "b"))
+    grouped = in_bounded_groups(members, "bucket", "line", BLOCK_ROWS).select("group_key", "line").join(contents, "line")
+    return grouped.repartition("group_key").sortWithinPartitions("group_key").mapInArrow(link, "a long, b long").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

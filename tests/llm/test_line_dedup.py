@@ -64,6 +64,20 @@ def test_matches_comparison_of_all_lines(spark):
             assert (kept[doc]["text"], kept[doc]["n_chars"], kept[doc]["line_no"]) == ("\n".join(left), len("\n".join(left)), "clash")
 
 
+def test_variants_of_one_template(spark):
+    draw = random.Random(14)
+    letters = lambda count: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+    common, rows = letters(180), []
+    for _ in range(150):  # own endings make the lines differ too much, except for one close partner each
+        line = common + letters(30)
+        rows += [(len(rows), line), (len(rows) + 1, line[:-6] + letters(6))]
+    docs = spark.createDataFrame([(i, t, len(t), None) for i, t in rows], SCHEMA).repartition(5)
+    found = {(r["doc_id"], r["line_no"]) for r in line_dedup.repeated_lines(docs).collect()}
+    expected = all_pairs(rows)
+    assert len(expected) == 150
+    assert found <= expected and len(found) >= 0.97 * len(expected)
+
+
 def test_one_line_in_most_documents(spark):
     docs = spark.createDataFrame([(i, f"the very same closing line\nown {i * 7919 % 100_003} {i}", 0, None) for i in range(2000)], SCHEMA)
     found = line_dedup.repeated_lines(docs.repartition(8)).where("line_no = 0")
