@@ -33,7 +33,6 @@ from reelstats.llm.common import materialize, prepare_workers, read_table, work_
 MIN_SHARED_BYTES = 100
 ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
-MAX_HEADER_BYTES = 1 << 16
 END = b"\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -156,11 +155,12 @@ def parse_record(data: bytes, at: int = 0) -> tuple[Entry, int] | int:
     """(record, end) of the record at ``at``, or how many bytes ``data`` must have for it to be whole."""
     if not VERSION.match(data, at):
         raise Damaged("no version line")
-    head_end = data.find(END, at, at + MAX_HEADER_BYTES)
+    head_end = data.find(END, at)
     if head_end < 0:
-        if len(data) - at >= MAX_HEADER_BYTES:
-            raise Damaged("headers without end")
-        return at + MAX_HEADER_BYTES
+        # Headers may have any length, but what no header line can be is not worth reading on for.
+        if any(b":" not in line for line in data[at:].split(b"\r\n")[1:-1]):
+            raise Damaged("malformed header")
+        return at + 2 * (len(data) - at)
     headers = {}
     for line in data[at:head_end].split(b"\r\n")[1:]:
         name, colon, value = line.partition(b":")

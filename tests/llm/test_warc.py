@@ -47,6 +47,16 @@ def test_damage_costs_only_the_records_it_touches(packed):
     assert salvaged(b"") == [] and salvaged(b"only noise") == [None]
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_headers_of_any_length_are_read_back(packed):
+    url, payload = "http://example.org/" + "a b" * 60_000, b"text"
+    data = warc.record(7, url, payload, len(payload), hashlib.sha256(payload).hexdigest(), None)
+    data = gzip.compress(data) if packed else data
+    found = list(warc.salvage(io.BytesIO(data), len(data)))
+    assert [(e.problem, e.payload) for e in found] == [(None, payload)]
+    assert found[0].headers["warc-target-uri"] == url.replace(" ", "%20")
+
+
 def test_lines_inside_a_payload_do_not_start_records():
     inner = archive(["inner page"], False)[0].decode()
     assert salvaged(b"".join(archive(["a", inner, "b"], False))) == ["a", inner, "b"]
