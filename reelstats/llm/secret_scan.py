@@ -129,7 +129,7 @@ def listed(spans_: F.Column) -> F.Column:
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of the whole ``documents`` table: counts per kind, a digest of the base spans, and all spans."""
     found = find_secrets(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{name}")
-              for i, (name, _, _) in enumerate(PATTERNS)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{name}") for i, (name, _, _) in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
