@@ -33,13 +33,14 @@ def movie_means(ratings: DataFrame) -> DataFrame:
     )
 
 
-def top_by_avg(ratings: DataFrame, n: int = 10) -> DataFrame:
-    return top_k(movie_means(ratings), [F.desc("avg_rating"), F.asc("movie_id")], n).select("avg_rating", "movie_id")
+def top_by_avg(means: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` of per-film means (movie_id, avg_rating)."""
+    return top_k(means, [F.desc("avg_rating"), F.asc("movie_id")], n).select("avg_rating", "movie_id")
 
 
 def top_movies_by_avg(spark: SparkSession, source: "str | Tables", n: int = 10) -> DataFrame:
     """Highest mean rating per movie_id, no minimum count, unknown films included."""
-    return top_by_avg(tables(spark, source).ratings, n)
+    return top_by_avg(movie_means(tables(spark, source).ratings), n)
 
 
 TOP_MOVIES_BY_AVG_SQL = """
@@ -48,14 +49,15 @@ GROUP BY movie_id ORDER BY avg_rating DESC, movie_id LIMIT 10
 """
 
 
-def top_by_views(ratings: DataFrame, n: int = 10) -> DataFrame:
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"))
-    return top_k(counts, [F.desc("rating_count"), F.asc("movie_id")], n).select("rating_count", "movie_id")
+def top_by_views(views: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` of per-film row counts (movie_id, view_count), which the result calls rating_count."""
+    counts = views.select(F.col("view_count").alias("rating_count"), "movie_id")
+    return top_k(counts, [F.desc("rating_count"), F.asc("movie_id")], n)
 
 
 def top_movies_by_views(spark: SparkSession, source: "str | Tables", n: int = 10) -> DataFrame:
     """Most rating rows per movie_id, whatever the rating, unknown films included."""
-    return top_by_views(tables(spark, source).ratings, n)
+    return top_by_views(tables(spark, source).ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("view_count")), n)
 
 
 TOP_MOVIES_BY_VIEWS_SQL = """
@@ -105,36 +107,33 @@ ORDER BY s.avg_rating DESC, f.movie_id LIMIT 10
 """
 
 
-def segment_film_totals(ratings: DataFrame, viewers: DataFrame, films: DataFrame, segment: str) -> DataFrame:
-    """Per (segment value, catalogue film): rating_sum, rating_count, avg_rating.
+def segment_film_totals(ratings: DataFrame, viewers: DataFrame, segment: str) -> DataFrame:
+    """Per (segment value, movie_id): rating_sum and rating_count of known viewers.
 
     The log joins the viewer attributes row by row (the only row-level join),
-    is then reduced per (segment, movie_id), and only those totals meet the
-    catalogue.
+    and is then reduced per (segment, movie_id).
     """
     attrs = viewer_attributes(viewers).select("user_id", segment)
-    totals = (
+    return (
         rated(ratings)
         .select("user_id", "movie_id", "rating")
         .join(attrs, "user_id", "inner")
         .groupBy(segment, "movie_id")
         .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
     )
-    return totals.join(films.select("movie_id", "title"), "movie_id", "inner").withColumn(
-        "avg_rating", F.col("rating_sum") / F.col("rating_count")
-    )
 
 
-def ranked_segment(ratings: DataFrame, viewers: DataFrame, films: DataFrame, segment: str, n: int) -> DataFrame:
-    totals = segment_film_totals(ratings, viewers, films, segment)
-    ranked = top_k_per_group(totals, [segment], [F.desc("rating_sum"), F.asc("movie_id")], n)
+def ranked_segment(totals: DataFrame, films: DataFrame, segment: str, n: int) -> DataFrame:
+    """Per segment value the ``n`` catalogue films with the largest totals (segment, movie_id, rating_sum, rating_count)."""
+    named = totals.join(films.select("movie_id", "title"), "movie_id", "inner").withColumn("avg_rating", mean())
+    ranked = top_k_per_group(named, [segment], [F.desc("rating_sum"), F.asc("movie_id")], n)
     return ranked.select(segment, "movie_id", "title", "rating_sum", "rating_count", "avg_rating", "rank")
 
 
 def top_movies_per_gender(spark: SparkSession, source: "str | Tables", n: int = 10) -> DataFrame:
     """For every stored gender value, the catalogue films with the largest rating total."""
     t = tables(spark, source)
-    return ranked_segment(t.ratings, t.viewers, t.films, "gender", n)
+    return ranked_segment(segment_film_totals(t.ratings, t.viewers, "gender"), t.films, "gender", n)
 
 
 def _ranked_segment_sql(segment_expr: str, segment: str) -> str:
@@ -158,7 +157,7 @@ TOP_MOVIES_PER_GENDER_SQL = _ranked_segment_sql("v.gender", "gender")
 def top_movies_per_age_band(spark: SparkSession, source: "str | Tables", n: int = 10) -> DataFrame:
     """For every age band (NULL included), the catalogue films with the largest rating total."""
     t = tables(spark, source)
-    return ranked_segment(t.ratings, t.viewers, t.films, "age_band", n)
+    return ranked_segment(segment_film_totals(t.ratings, t.viewers, "age_band"), t.films, "age_band", n)
 
 
 TOP_MOVIES_PER_AGE_BAND_SQL = _ranked_segment_sql(f"CAST({AGE_BAND_SQL.replace('age', 'v.age')} AS INTEGER)", "age_band")
@@ -219,9 +218,9 @@ SELECT * FROM (
 """
 
 
-def detailed_ranking(ratings: DataFrame, films: DataFrame, n: int = 10) -> DataFrame:
-    """Catalogue films by mean rating with title, genres, total and count."""
-    rows = movie_means(ratings).join(films.select("movie_id", "title", "genres"), "movie_id", "inner")
+def detailed_ranking(means: DataFrame, films: DataFrame, n: int = 10) -> DataFrame:
+    """Catalogue films by mean rating with title, genres, total and count, from :func:`movie_means`."""
+    rows = means.join(films.select("movie_id", "title", "genres"), "movie_id", "inner")
     return top_k(rows, [F.desc("avg_rating"), F.asc("movie_id")], n).select(
         "avg_rating", "movie_id", "title", "genres", "rating_sum", "rating_count"
     )

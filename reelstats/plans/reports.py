@@ -3,7 +3,9 @@
 Each report computes its main result and side outputs, writes every output as a
 new complete version under ``<out_dir>/<report>/<output>`` (see
 :mod:`reelstats.sources.storage`), and returns the main result as written. A
-rerun writes fresh versions, which replace what readers see.
+rerun writes fresh versions, which replace what readers see. The film rankings
+are drawn from one stored summary of the rating log, which the reports of one
+table bundle share.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.ranking import top_k
 from reelstats.plans import audience, catalog, rankings, stats
+from reelstats.plans.audience_summary import favourites, film_means, film_totals, shared_summary
 from reelstats.sources import storage
 from reelstats.sources.tables import Tables, tables
 
@@ -85,10 +88,11 @@ WHERE r.user_id = 20 ORDER BY r.movie_id
 def movie_rankings_report(spark: SparkSession, source: "str | Tables", n: int = 10, out_dir: str | None = None) -> DataFrame:
     """Catalogue films by mean rating with details; side outputs: top by mean and by rows over all ids."""
     t = tables(spark, source)
+    totals = film_totals(shared_summary(t))
     written = _write(spark, out_dir, "movie_rankings_report", {
-        MAIN: rankings.detailed_ranking(t.ratings, t.films, n),
-        "top_by_avg": rankings.top_by_avg(t.ratings, n),
-        "top_by_views": rankings.top_by_views(t.ratings, n),
+        MAIN: rankings.detailed_ranking(film_means(totals), t.films, n),
+        "top_by_avg": rankings.top_by_avg(film_means(totals), n),
+        "top_by_views": rankings.top_by_views(totals, n),
     })
     return top_k(written[MAIN], [F.desc("avg_rating"), F.asc("movie_id")], None)
 
@@ -107,12 +111,13 @@ def gender_favourites_report(
 ) -> DataFrame:
     """Catalogue films with the largest rating total among one gender; side output: the same for men."""
     t = tables(spark, source)
-    main = rankings.segment_favourites(t.ratings, t.viewers, t.films, "gender", gender, n).select(
+    summary = shared_summary(t)
+    main = favourites(summary, t.films, "gender", gender, n).select(
         "movie_id", "title", "rating_sum", "rating_count", "avg_rating"
     )
     written = _write(spark, out_dir, "gender_favourites_report", {
         MAIN: main,
-        "top_for_male": rankings.top_for_gender(t.ratings, t.viewers, "M", n),
+        "top_for_male": favourites(summary, None, "gender", "M", n).select("rating_sum", "movie_id"),
     })
     return top_k(written[MAIN], [F.desc("rating_sum"), F.asc("movie_id")], None)
 
@@ -130,7 +135,7 @@ def age_band_report(
 ) -> DataFrame:
     """Catalogue films with the largest rating total in one age band; side outputs: band sizes."""
     t = tables(spark, source)
-    main = rankings.segment_favourites(t.ratings, t.viewers, t.films, "age_band", band, n).select(
+    main = favourites(shared_summary(t), t.films, "age_band", band, n).select(
         "movie_id", "title", "avg_rating", "rating_sum", "rating_count"
     )
     written = _write(spark, out_dir, "age_band_report", {
@@ -247,7 +252,7 @@ def user_watch_history(spark: SparkSession, source: "str | Tables", user_id: int
 def top_movies_by_avg_detail(spark: SparkSession, source: "str | Tables", n: int = 10) -> DataFrame:
     """Catalogue films with the highest mean rating, with title, genres, total and count."""
     t = tables(spark, source)
-    return rankings.detailed_ranking(t.ratings, t.films, n)
+    return rankings.detailed_ranking(rankings.movie_means(t.ratings), t.films, n)
 
 
 def top_movies_for_gender_detail(spark: SparkSession, source: "str | Tables", gender: str = "F", n: int = 10) -> DataFrame:

@@ -8,9 +8,13 @@ pushes filters into the Parquet scan of whichever analysis uses them.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats import schemas
+from reelstats.sources import storage
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +38,7 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._frames = dict(frames)
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -46,6 +51,13 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.folder, name)
         return self._frames[name]
 
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table computed from this bundle: written on first use, then read by every analysis that asks for it."""
+        if name not in self._derived:
+            path = storage.shared_path(self.spark, "derived", f"{name}-{uuid.uuid4().hex}")
+            self._derived[name] = storage.publish_and_read(build(), path)
+        return self._derived[name]
+
     @property
     def ratings(self) -> DataFrame:
         return self.table("rating_log")

@@ -36,13 +36,15 @@ def rating_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
     )
 
 
-def _paths(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
+def job_paths(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Output and checkpoint folder of a job; by default both are named after it."""
     out = (out_dir or storage.shared_path(spark, "streams", name)).rstrip("/")
     state = (checkpoint or f"{out}/_checkpoint").rstrip("/")
     return out, state
 
 
-def _finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
+    """Wait until everything that has landed is processed; a failure of the query is raised here."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -70,7 +72,7 @@ def stream_views_per_movie(
     each batch publishes the full, updated table as a new version. Returns the
     current version after all landed files are processed.
     """
-    out, state = _paths(spark, "views_per_movie", out_dir, checkpoint)
+    out, state = job_paths(spark, "views_per_movie", out_dir, checkpoint)
     counts = rating_stream(spark, landing, files_per_batch).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("view_count"),
         F.count("rating").alias("rating_count"),
@@ -83,7 +85,7 @@ def stream_views_per_movie(
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query)
+    finish(query)
     return storage.read_published(spark, f"{out}/result")
 
 
@@ -103,7 +105,7 @@ def stream_genre_views_per_occupation(
     tables (stream-static joins, re-planned per batch so the fixed sides are
     broadcast when small); the state holds one row per (occupation name, genre).
     """
-    out, state = _paths(spark, "genre_views_per_occupation", out_dir, checkpoint)
+    out, state = job_paths(spark, "genre_views_per_occupation", out_dir, checkpoint)
     named = viewers_with_occupation(viewers.select("user_id", "occupation_id"), occupations).select(
         "user_id", "occupation_name"
     )
@@ -123,7 +125,7 @@ def stream_genre_views_per_occupation(
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query)
+    finish(query)
     return storage.read_published(spark, f"{out}/result")
 
 
@@ -147,7 +149,7 @@ def stream_hourly_rating_counts(
     The returned result adds up the finalized windows, the windows still open when
     the landed files ran out, read from the query's state store, and the rows ahead.
     """
-    out, state = _paths(spark, "hourly_rating_counts", out_dir, checkpoint)
+    out, state = job_paths(spark, "hourly_rating_counts", out_dir, checkpoint)
     rows = rating_stream(spark, landing, files_per_batch).where(F.col("rating_ts").isNotNull())
     delay = epoch_seconds("received_at") - F.col("rating_ts")
     too_late = rows.where(delay > ALLOWED_LATENESS_SECONDS)
@@ -177,7 +179,7 @@ def stream_hourly_rating_counts(
         .start()
     )
     for query in (*side_queries, window_query):
-        _finish(query)
+        finish(query)
     final = spark.read.schema("window_start timestamp, view_count bigint").parquet(f"{out}/windows")
     early = spark.read.schema(schemas.RATING_LOG).parquet(f"{out}/ahead").groupBy(
         F.window(F.timestamp_seconds("rating_ts"), "1 hour").alias("window")).agg(F.count(F.lit(1)).alias("view_count"))
@@ -221,7 +223,7 @@ def current_ratings_upsert(
     are appended once per batch id to a change log under ``out_dir``. Returns the
     current table, read from the state as of the last committed batch.
     """
-    out, state = _paths(spark, "current_ratings", out_dir, checkpoint)
+    out, state = job_paths(spark, "current_ratings", out_dir, checkpoint)
     rows = rating_stream(spark, landing, files_per_batch)
     best = rows.groupBy("user_id", "movie_id").agg(F.max(_arrival_order_key()).alias("best"))
     changes = f"{out}/changes"
@@ -237,7 +239,7 @@ def current_ratings_upsert(
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query)
+    finish(query)
     return current_table(spark, state)
 
 
@@ -280,7 +282,7 @@ def stream_ingest_rating_files(
     """
     from reelstats.sources import dat_text
 
-    out, state = _paths(spark, "ingest_ratings", out_dir, checkpoint)
+    out, state = job_paths(spark, "ingest_ratings", out_dir, checkpoint)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = dat_text.number_lines(
@@ -299,7 +301,7 @@ def stream_ingest_rating_files(
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query)
+    finish(query)
     return storage.read_batches(spark, f"{out}/ratings", PARSED_RATINGS)
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_matches_sql, data_dir
-from reelstats.plans import activity, audience, catalog, enriched, ingest, quality, rankings, reports, similarity, stats
+from reelstats.plans import (
+    activity, audience, audience_summary, catalog, delivery_merge, enriched, history, ingest, quality, rankings, reports,
+    similarity, stats)
 
 CASES = {
     "film_release_years": (catalog.film_release_years, catalog.FILM_RELEASE_YEARS_SQL, False),
@@ -88,6 +90,10 @@ CASES.update({
     "genre_monthly_trend": (stats.genre_monthly_trend, stats.GENRE_MONTHLY_TREND_SQL, False),
     "film_rating_distribution": (stats.film_rating_distribution, stats.FILM_RATING_DISTRIBUTION_SQL, False),
     "occupation_age_band_matrix": (stats.occupation_age_band_matrix, stats.OCCUPATION_AGE_BAND_MATRIX_SQL, False),
+    "film_audience_summary": (audience_summary.film_audience_summary, audience_summary.FILM_AUDIENCE_SUMMARY_SQL, False),
+    "merge_text_delivery": (delivery_merge.merge_text_delivery, delivery_merge.MERGE_TEXT_DELIVERY_SQL, False),
+    "rating_validity_history": (history.rating_validity_history, history.RATING_VALIDITY_HISTORY_SQL, False),
+    "rating_drift_per_viewer": (history.rating_drift_per_viewer, history.RATING_DRIFT_PER_VIEWER_SQL, False),
     "viewer_retention": (activity.viewer_retention, activity.VIEWER_RETENTION_SQL, False),
 })
 
