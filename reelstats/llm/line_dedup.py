@@ -85,23 +85,27 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys
 
 
-def sketches(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Per line the bits that its shingles' hashes set, as 64-bit words, and its number of shingles.
+def sketches(lines: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Per line the bits that its shingles' hashes set, as 64-bit words, and these hashes.
 
     Each bit in which two lines differ stands for at least one shingle that only one of them has.
     """
-    words, counts = np.empty((len(lines), SKETCH_BITS // 64), np.uint64), np.empty(len(lines), np.int64)
+    words, shingles = np.empty((len(lines), SKETCH_BITS // 64), np.uint64), []
     for at, end in _parts(lines):
         hashes, starts = shingle_hashes(lines[at:end])
-        counts[at:end] = np.diff(starts, append=len(hashes))
+        shingles += np.split(hashes, starts[1:])
         bits = np.zeros((end - at) * SKETCH_BITS, bool)
-        bits[np.repeat(np.arange(end - at) * SKETCH_BITS, counts[at:end]) + hashes % np.uint32(SKETCH_BITS)] = True
+        bits[np.repeat(np.arange(end - at) * SKETCH_BITS, np.diff(starts, append=len(hashes))) + hashes % np.uint32(SKETCH_BITS)] = True
         words[at:end] = np.packbits(bits.reshape(-1, SKETCH_BITS), axis=1).view(np.uint64)
-    return words, counts
+    return words, shingles
 
 
 def shared_buckets(docs: DataFrame) -> DataFrame:
-    """(bucket, line): the hashes of the lines in every bucket that holds different lines."""
+    """(bucket, line): the hashes of the lines in every bucket that holds different lines.
+
+    Very similar lines meet in most bands. Of buckets that hold the same lines one is
+    enough, so the others are left out.
+    """
     prepare_workers(docs.sparkSession)
 
     def hashed(batches):
@@ -117,7 +121,11 @@ def shared_buckets(docs: DataFrame) -> DataFrame:
     shared = materialize(
         members.groupBy("bucket").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("bucket"),
         "shared-buckets")
-    return members.join(small_side(shared), "bucket", "left_semi").distinct()
+    members = materialize(members.join(small_side(shared), "bucket", "left_semi").distinct(), "bucket-lines")
+    halves = F.sum(F.col("line").bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftrightunsigned("line", 32)).alias("high")
+    same = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("first"), F.max("line").alias("last"), *halves)
+    chosen = materialize(same.groupBy("n", "first", "last", "low", "high").agg(F.min("bucket").alias("bucket")).select("bucket"), "chosen-buckets")
+    return members.join(small_side(chosen), "bucket", "left_semi")
 
 
 def similarity(left: str, right: str) -> float:
@@ -127,9 +135,24 @@ def similarity(left: str, right: str) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def _distinct(hashes: np.ndarray) -> int:
+    """The number of different hashes."""
+    ordered = np.sort(hashes)
+    return 1 + np.count_nonzero(ordered[1:] != ordered[:-1])
+
+
+def surely_similar(left: np.ndarray, right: np.ndarray, least: float) -> bool | None:
+    """Whether lines with these shingle hashes have a :func:`similarity` of ``least``, or None where the texts must decide."""
+    union = _distinct(np.concatenate([left, right]))
+    excess = _distinct(left) + _distinct(right) - union - least * union
+    # Two different shingles with one hash change the excess by two at most, and few have one by chance.
+    return None if abs(excess) <= 4 + union * union / 2**29 else excess > 0
+
+
 def links_within(lines: list[str], offsets: np.ndarray, min_similarity: float) -> list[tuple[int, int]]:
     """Positions of similar lines that connect all similar lines of each group; groups begin at ``offsets``."""
-    words, counts = sketches(lines)
+    words, shingles = sketches(lines)
+    counts = np.fromiter(map(len, shingles), np.int64, len(lines))
     sizes = np.diff(offsets)
     ends = np.repeat(offsets[1:], sizes)
     part, links = np.arange(len(lines)), []
@@ -141,7 +164,10 @@ def links_within(lines: list[str], offsets: np.ndarray, min_similarity: float) -
         differing = np.bitwise_count(words[left] ^ words[left + step]).sum(axis=1, dtype=np.int64)
         for a in left[differing <= apart * (counts[left] + counts[left + step]) + 1e-6].tolist():
             b = a + step
-            if part[a] != part[b] and similarity(lines[a], lines[b]) >= min_similarity:
+            if part[a] == part[b]:
+                continue
+            linked = surely_similar(shingles[a], shingles[b], min_similarity)
+            if linked or linked is None and similarity(lines[a], lines[b]) >= min_similarity:
                 part[part == part[b]] = part[a]
                 links.append((a, b))
     return links
