@@ -75,43 +75,31 @@ def user_sessions(spark: SparkSession, source: "str | Tables", gap_seconds: int
 def bucketed_sessions(ratings: DataFrame, gap_seconds: int) -> DataFrame:
     """Sessions built so that no step holds one viewer's rows in one place.
 
-    1. Rows collapse to distinct (viewer, second) points with their row counts.
-    2. Inside each (viewer, hour) bucket, at most 3600 points, a window splits
-       the points at gaps above the limit into pieces.
-    3. A window over each viewer's pieces (a few per active hour) chains pieces
-       whose gap is within the limit into sessions.
-    4. Rows find their session through their (viewer, second) point, and distinct
-       films are counted per session by ordinary aggregation.
+    1. Inside each (viewer, hour) bucket a window splits the rows at gaps above the
+       limit into pieces, named by their first second.
+    2. A window over each viewer's pieces (a few per active hour) finds those that
+       continue the piece before. Only these few learn from a join where their
+       session started; every other piece starts one.
+    3. Ordinary aggregation per session and film, then per session.
     """
-    points = ratings.groupBy("user_id", "rating_ts").agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "bucket", F.floor(F.col("rating_ts") / SESSION_BUCKET_SECONDS)
-    )
+    bucket = F.floor(F.col("rating_ts") / SESSION_BUCKET_SECONDS).alias("bucket")
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("rating_ts")
     opens = F.coalesce(F.col("rating_ts") - F.lag("rating_ts").over(in_bucket) > gap_seconds, F.lit(True))
-    running = Window.partitionBy("user_id", "bucket").orderBy("rating_ts").rowsBetween(Window.unboundedPreceding, 0)
-    pointed = points.withColumn("opens", opens).withColumn("piece", F.sum(F.col("opens").cast("int")).over(running))
-    pieces = pointed.groupBy("user_id", "bucket", "piece").agg(
-        F.min("rating_ts").alias("start"), F.max("rating_ts").alias("end"), F.sum("rows").alias("rows")
-    )
-    by_user = Window.partitionBy("user_id").orderBy("start")
-    chained = pieces.withColumn(
-        "session_start",
-        F.max(F.when(F.coalesce(F.col("start") - F.lag("end").over(by_user) > gap_seconds, F.lit(True)), F.col("start")))
-        .over(by_user.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    sessions = chained.groupBy("user_id", "session_start").agg(
-        F.max("end").alias("session_end"), F.sum("rows").cast("bigint").alias("view_count")
-    )
-    point_session = pointed.join(chained.select("user_id", "bucket", "piece", "session_start"), ["user_id", "bucket", "piece"])
-    films = (
-        ratings.select("user_id", "rating_ts", "movie_id")
-        .join(point_session.select("user_id", "rating_ts", "session_start"), ["user_id", "rating_ts"])
-        .groupBy("user_id", "session_start")
-        .agg(F.countDistinct("movie_id").alias("movie_count"))
-    )
-    return sessions.join(films, ["user_id", "session_start"]).select(
-        "user_id", "session_start", "session_end", "view_count", "movie_count"
+    placed = ratings.select("*", bucket).withColumn("opens", opens).withColumn("piece", F.max(F.when(F.col("opens"), F.col("rating_ts"))).over(in_bucket))
+
+    by_user = Window.partitionBy("user_id").orderBy("piece")
+    pieces = placed.groupBy("user_id", "piece").agg(F.max("rating_ts").alias("end"))
+    starts = F.coalesce(F.col("piece") - F.lag("end").over(by_user) > gap_seconds, F.lit(True))
+    chained = pieces.withColumn("starts", starts).withColumn("session", F.max(F.when(F.col("starts"), F.col("piece"))).over(by_user))
+    continued = chained.where(~F.col("starts")).select("user_id", "piece", "session")
+
+    per_film = (
+        placed.join(continued, ["user_id", "piece"], "left")
+        .groupBy("user_id", F.coalesce("session", "piece").alias("session_start"), "movie_id")
+        .agg(F.max("rating_ts").alias("end"), F.count(F.lit(1)).alias("rows"))
     )
+    return per_film.groupBy("user_id", "session_start").agg(
+        F.max("end").alias("session_end"), F.sum("rows").alias("view_count"), F.count("movie_id").alias("movie_count"))
 
 
 USER_SESSIONS_SQL = """
