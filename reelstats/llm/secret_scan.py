@@ -36,6 +36,13 @@ MIXED = "[0-9][A-Za-z]"
 MARGIN = 0.5
 CODES = 128
 SMOOTHING = 0.5
+#: Matches of a text that are put in place together.
+PORTION = 100
+
+
+def _let(value: F.Column, use) -> F.Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def spans(text: F.Column, kind: int, pattern: str, least: int) -> F.Column:
@@ -56,8 +63,20 @@ def spans(text: F.Column, kind: int, pattern: str, least: int) -> F.Column:
         keep = F.length(piece["value"]) >= least
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    return F.aggregate(F.transform(pieces, measured), start, add, lambda state: state["found"])
+    def within(portion: F.Column, at: F.Column) -> F.Column:
+        return F.aggregate(portion, F.struct(at.alias("at"), empty.alias("found")), add, lambda state: state["found"])
+
+    # Appending copies the list, so long lists are built from portions, each with its own starting offset.
+    def in_portions(measures: F.Column) -> F.Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(measures), F.lit(1)), F.lit(PORTION))
+        return F.transform(firsts, lambda first: F.slice(measures, first, F.lit(PORTION)))
+
+    def joined(portions: F.Column) -> F.Column:
+        sizes = F.transform(portions, lambda portion: F.aggregate(portion, F.lit(0), lambda total, piece: total + piece["size"]))
+        offsets = F.aggregate(sizes, F.array(F.lit(0)), lambda ends, size: F.concat(ends, F.array(F.element_at(ends, -1) + size)))
+        return F.flatten(F.zip_with(portions, F.slice(offsets, F.lit(1), F.size(portions)), within))
+
+    return _let(_let(F.transform(pieces, measured), in_portions), joined)
 
 
 def with_base_spans(docs: DataFrame) -> DataFrame:
@@ -99,6 +118,28 @@ def learn_ratios(found: DataFrame) -> list[float]:
     return ratios
 
 
+def outside(base: str, words: F.Column) -> F.Column:
+    """Those of ``words``, spans that do not overlap each other, that overlap no span of the column ``base``.
+
+    All spans are gone through once in order of their start. A word waits in ``held``
+    until the next word comes, since a base span may still begin inside it.
+    """
+    span = "struct<start:int,kind:int,end:int,value:string>"
+    start = F.struct(F.lit(0).alias("covered"), F.lit(None).cast(span).alias("held"), F.array().cast(f"array<{span}>").alias("found"))
+
+    def with_held(state: F.Column) -> F.Column:
+        return F.when(state["held"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(state["held"])))
+
+    def add(state: F.Column, x: F.Column) -> F.Column:
+        is_word = x["kind"] == len(PATTERNS)
+        return F.struct(
+            F.when(is_word, state["covered"]).otherwise(F.greatest(state["covered"], x["end"])).alias("covered"),
+            F.when(is_word, F.when(x["start"] >= state["covered"], x)).otherwise(F.when(state["held"]["end"] <= x["start"], state["held"])).alias("held"),
+            F.when(is_word, with_held(state)).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(F.array_sort(F.concat(base, words)), start, add, with_held)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """(doc_id, base, added) per row of ``docs``: arrays of spans (start, kind, end, value), in order.
 
@@ -114,10 +155,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         score = F.aggregate(transitions(span["value"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
         return score > MARGIN * (F.length(span["value"]) - 1)
 
-    free = F.filter(
-        spans(F.col("text"), len(PATTERNS), WORD, 16),
-        lambda span: ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])))
-    return found.select("doc_id", "base", F.filter(free, looks_random).alias("added"))
+    random_words = F.filter(spans(F.col("text"), len(PATTERNS), WORD, 16), looks_random)
+    return found.select("doc_id", "base", outside("base", random_words).alias("added"))
 
 
 def listed(spans_: F.Column) -> F.Column:
