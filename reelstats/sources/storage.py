@@ -4,7 +4,7 @@ A published output is a folder of versions. Each write goes to a fresh
 ``v-<utc time>-<random>`` sub-folder; Spark's output committer marks it with
 ``_SUCCESS`` only when every task has committed, and readers take the newest
 version that carries the marker. So a rerun replaces what readers see, a failed
-or stopped write is never visible, and nothing is ever deleted: pruning old
+or stopped write is never visible, and no output is ever deleted: pruning old
 versions is left to the storage's retention policy.
 
 Shared locations come from the session: ``reelstats.output.dir`` if set, else
@@ -16,6 +16,8 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +64,17 @@ def plain_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(jpath).toUri().getPath()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh shared folder for intermediate tables, removed again at the end."""
+    folder = shared_path(spark, "scratch", uuid.uuid4().hex)
+    try:
+        yield folder
+    finally:
+        fs, made = _fs(spark, folder)
+        fs.delete(made, True)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Put the completion marker into ``folder``, for outputs that several writes make up."""
     fs, marker = _fs(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

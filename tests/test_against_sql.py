@@ -10,7 +10,7 @@ import pytest
 
 from oracle import assert_matches_sql, data_dir
 from reelstats.plans import (
-    activity, audience, audience_summary, catalog, delivery_merge, enriched, history, ingest, quality, rankings, reports,
+    activity, audience, audience_summary, catalog, delivery_merge, duplicate_films, enriched, history, ingest, quality, rankings, reports,
     similarity, stats)
 
 CASES = {
@@ -91,6 +91,7 @@ CASES.update({
     "film_rating_distribution": (stats.film_rating_distribution, stats.FILM_RATING_DISTRIBUTION_SQL, False),
     "occupation_age_band_matrix": (stats.occupation_age_band_matrix, stats.OCCUPATION_AGE_BAND_MATRIX_SQL, False),
     "film_audience_summary": (audience_summary.film_audience_summary, audience_summary.FILM_AUDIENCE_SUMMARY_SQL, False),
+    "duplicate_film_entries": (duplicate_films.duplicate_film_entries, duplicate_films.DUPLICATE_FILM_ENTRIES_SQL, False),
     "merge_text_delivery": (delivery_merge.merge_text_delivery, delivery_merge.MERGE_TEXT_DELIVERY_SQL, False),
     "rating_validity_history": (history.rating_validity_history, history.RATING_VALIDITY_HISTORY_SQL, False),
     "rating_drift_per_viewer": (history.rating_drift_per_viewer, history.RATING_DRIFT_PER_VIEWER_SQL, False),
