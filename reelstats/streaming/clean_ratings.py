@@ -2,8 +2,9 @@
 
 Whether a row is a repeat depends on everything that arrived before, without a time
 limit. Rows that repeat each other agree in ``received_at`` too, so the clean table
-is kept by day of arrival, and a batch is only compared with the days that it holds
-itself. The clean table is thus the only state: it needs no expiry and no memory.
+is kept by month of arrival, and a batch is only compared with the rows that arrived
+in its own span of time. The clean table is thus the only state: it needs no expiry
+and no memory.
 
 Each attempt at a batch writes files of its own, which count once the attempt is
 marked as done. A batch that is run again after a stop therefore adds nothing twice.
@@ -23,10 +24,15 @@ from reelstats.streaming.rating_streams import finish, job_paths, rating_stream
 
 COLUMNS = schemas.RATING_LOG.fieldNames()
 REPEATED = "repeated_row"
-STORED = "user_id bigint, movie_id bigint, rating double, rating_ts bigint, received_at timestamp, received_date date, attempt string"
+STORED = "user_id bigint, movie_id bigint, rating double, rating_ts bigint, received_at timestamp, received_month date, attempt string"
 COPIES_AT_ONCE = 1000
 
 
+def arrival_month() -> Column:
+    """First day of the UTC month in which a row arrived."""
+    return F.trunc(arrival_date(), "month")
+
+
 def rejection(known_user: Column, known_film: Column) -> Column:
     """The first reason to reject a row for what it says, or NULL."""
     return (
@@ -60,15 +66,24 @@ class CleanRatings:
         attempts = self.spark.createDataFrame([(name,) for name in self.done().values()], "attempt string")
         return rows.join(F.broadcast(attempts), "attempt", "left_semi")  # one row per batch
 
-    def clean(self, days: set[str] | None = None) -> DataFrame:
-        """The clean rows, or those that arrived on some ``days`` (YYYY-MM-DD)."""
+    def clean(self) -> DataFrame:
+        """The clean rows."""
+        return self._clean(None)
+
+    def _clean(self, months: set[str] | None) -> DataFrame:
         table = f"{self.folder}/clean"
-        stored = [name for name in storage.list_outputs(self.spark, table) if name.startswith("received_date=")]
-        wanted = [f"{table}/{name}" for name in stored if days is None or name.split("=")[1] in days]
+        stored = [name for name in storage.list_outputs(self.spark, table) if name.startswith("received_month=")]
+        wanted = [f"{table}/{name}" for name in stored if months is None or name.split("=")[1] in months]
         if not wanted:
             return self.spark.createDataFrame([], schemas.RATING_LOG)
-        found = self.spark.read.schema(STORED).option("basePath", table)
-        return self._counted(found.parquet(table) if days is None else found.parquet(*wanted)).select(COLUMNS)
+        return self._counted(self.spark.read.schema(STORED).option("basePath", table).parquet(*wanted)).select(COLUMNS)
+
+    def _clean_like(self, batch: DataFrame) -> DataFrame:
+        """The clean rows that arrived within the time of ``batch``; file statistics leave out most others."""
+        arrived = F.unix_micros("received_at")
+        lo, hi, months = batch.agg(F.min(arrived), F.max(arrived), F.collect_set(arrival_month())).first()
+        rows = self._clean({str(month) for month in months})
+        return rows if lo is None else rows.where(F.col("received_at").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))))
 
     def quarantine(self) -> DataFrame:
         """Every rejected row with its reason."""
@@ -82,18 +97,18 @@ class CleanRatings:
         if batch_id in self.done():
             return
         attempt = F.lit(name := f"{batch_id:012d}-{uuid.uuid4().hex[:8]}").alias("attempt")
-        days = {str(row[0]) for row in batch.select(arrival_date()).distinct().collect()}
         judged = (
             batch.groupBy(COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .join(viewers.select("user_id", F.lit(True).alias("known_user")), "user_id", "left")
             .join(films.select("movie_id", F.lit(True).alias("known_film")), "movie_id", "left")
-            .join(self.clean(days).withColumn("stored", F.lit(True)), COLUMNS, "left")
+            .join(self._clean_like(batch).withColumn("stored", F.lit(True)), COLUMNS, "left")
             .select(*COLUMNS, "copies", "stored", rejection(F.col("known_user"), F.col("known_film")).alias("reason"))
             .persist()
         )
         new = F.col("reason").isNull() & F.col("stored").isNull()
-        (judged.where(new).select(*COLUMNS, arrival_date().alias("received_date"), attempt)
-         .write.mode("append").partitionBy("received_date", "attempt").parquet(f"{self.folder}/clean"))
+        # Rebalancing gives each month few files, and a large month several.
+        (judged.where(new).select(*COLUMNS, arrival_month().alias("received_month"), attempt).hint("rebalance", "received_month")
+         .write.mode("append").partitionBy("received_month", "attempt").parquet(f"{self.folder}/clean"))
         others = judged.withColumn("copies", F.col("copies") - new.cast("int")).where("copies > 0")
         (repeated(others, "copies").select(*COLUMNS, F.coalesce("reason", F.lit(REPEATED)).alias("reason"), attempt)
          .write.mode("append").partitionBy("attempt").parquet(f"{self.folder}/quarantine"))
