@@ -369,7 +369,7 @@ def movie_popularity_percentiles(spark: SparkSession, source: "str | Tables") ->
         return F.min(F.when(F.col("cum") * 100 >= F.col("total") * p, F.col("v")))
 
     return running.agg(
-        F.max("total").cast("bigint").alias("movie_count"),
+        F.coalesce(F.max("total"), F.lit(0)).cast("bigint").alias("movie_count"),
         nearest_rank(50).alias("p50"),
         nearest_rank(90).alias("p90"),
         nearest_rank(99).alias("p99"),
@@ -380,7 +380,7 @@ def movie_popularity_percentiles(spark: SparkSession, source: "str | Tables") ->
 MOVIE_POPULARITY_PERCENTILES_SQL = """
 WITH c AS (SELECT movie_id, COUNT(*) AS v FROM rating_log GROUP BY movie_id),
 r AS (SELECT v, row_number() OVER (ORDER BY v) AS rn, COUNT(*) OVER () AS total FROM c)
-SELECT CAST(MAX(total) AS BIGINT) AS movie_count,
+SELECT CAST(COALESCE(MAX(total), 0) AS BIGINT) AS movie_count,
        MIN(v) FILTER (WHERE rn * 100 >= total * 50) AS p50,
        MIN(v) FILTER (WHERE rn * 100 >= total * 90) AS p90,
        MIN(v) FILTER (WHERE rn * 100 >= total * 99) AS p99,

@@ -9,7 +9,7 @@ import pytest
 
 from oracle import data_dir
 from reelstats import schemas
-from reelstats.plans import audience_summary, history, rankings, reports
+from reelstats.plans import audience_summary, history, rankings, reports, stats
 from reelstats.plans.delivery_merge import RatingStore
 from reelstats.sources import storage
 from reelstats.sources.tables import Tables
@@ -134,3 +134,8 @@ def test_drift_of_a_viewer_with_all_ratings_on_few_days(spark):
     first, last = (sum(r[3] for r in part) / 33 for part in (ordered[:33], ordered[67:]))
     got = {r["user_id"]: tuple(r)[1:] for r in history.drift_between_thirds(spark.createDataFrame(rows, schemas.RATING_LOG)).collect()}
     assert got == {1: (100, pytest.approx(first), pytest.approx(last), pytest.approx(last - first)), 2: (2, None, None, None)}
+
+
+def test_percentiles_of_an_empty_log(spark):
+    t = Tables.from_frames(spark, rating_log=spark.createDataFrame([], schemas.RATING_LOG))
+    assert _rows(stats.movie_popularity_percentiles(spark, t)) == Counter([(0, None, None, None, None)])
