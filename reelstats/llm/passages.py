@@ -1,15 +1,17 @@
 """Passages that repeat across documents, exactly or with edits.
 
-1. Seeds: hashes of ``SEED_WORDS`` words in a row, thinned to the smallest of every
-   ``WINDOW`` neighbours. Two texts that share 16 words in a row share a seed.
+1. Seeds: hashes of ``SEED_WORDS`` words in a row. One in ``SAMPLING`` is kept, by its
+   own value, so that a run of words is a seed wherever it stands.
 2. Seeds join documents: each occurrence is matched with the one in the smallest
-   doc_id that has the seed, of those read together with it or of all, so a passage
-   in a thousand documents gives a thousand matches and not a million.
+   doc_id that has the seed, so a passage in a thousand documents gives a thousand
+   matches and not a million. Where a stretch of text is made up of seeds that lead
+   to different documents, pairs of seeds join documents in the same way: a passage
+   shared by two documents is found though its parts stand in others as well.
 3. The matches of two documents are chained: a chain goes forward in both texts,
    its score is the words covered less a cost for gaps, and the best predecessor is
    looked up in a Fenwick tree over the positions in the other text.
-4. The words along each chain are aligned and the ends extended while they agree.
-   Passages with enough words and enough agreement are reported.
+4. The words along each chain and beside it are aligned, and the stretch where they
+   agree best is kept. Passages with enough words and enough agreement are reported.
 """
 
 from __future__ import annotations
@@ -26,14 +28,18 @@ from pyspark.sql import functions as F
 from reelstats.llm.common import materialize, prepare_workers, read_table, small_side, sorted_groups
 from reelstats.llm.leaders import leader_rows, link_to_leaders, member_schema
 
-SEED_WORDS = 7
-WINDOW = 10
+SEED_WORDS = 5
+SAMPLING = 3
+#: Words between the two seeds of a pair.
+REACH = 25
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 GAP_COST = 0.25
+#: Matches on one diagonal up to this many words apart are one anchor.
+MERGE_WORDS = 24
 #: Words beside a chain that the alignment may add to it.
-FLANK = 2 * (SEED_WORDS + WINDOW)
-MIN_CHAIN_WORDS = MIN_WORDS - FLANK
+FLANK = 50
+MIN_CHAIN_WORDS = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -50,14 +56,27 @@ def seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + single[i:i + count]
     runs ^= runs >> np.uint64(31)
     runs *= np.uint64(0xD6E8FEB86659FD93)
-    size = min(WINDOW, count)
-    lowest = np.lib.stride_tricks.sliding_window_view(runs, size).argmin(axis=1) + np.arange(count - size + 1)
-    chosen = np.unique(lowest)
+    chosen = np.flatnonzero(runs % np.uint64(SAMPLING) == 0)
     return runs[chosen], chosen
 
 
-def seed_matches(docs: DataFrame) -> DataFrame:
-    """(doc, at, lead_doc, lead_at): word positions at which a document repeats a seed of a smaller doc_id."""
+def first_occurrences(members: DataFrame, payload: list[str], name: str) -> DataFrame:
+    """``payload`` and ``lead_<column>``: each member with the member of the smallest doc that shares its bucket.
+
+    ``members`` holds rows of :func:`leader_rows`. A member linked within its batch takes
+    over the link of the member that it was linked to, so batches leave no trace. That
+    join goes by place and not by bucket, hence no bucket is gathered. ``doc`` and ``at``
+    must tell members apart.
+    """
+    links = materialize(link_to_leaders(members, payload, F.col("doc")), name)
+    leads = [f"lead_{c}" for c in payload]
+    onward = links.groupBy(F.col("doc").alias("lead_doc"), F.col("at").alias("lead_at")).agg(F.min(F.struct(*leads)).alias("onward"))
+    return links.join(onward, ["lead_doc", "lead_at"], "left").select(
+        *payload, *(F.coalesce(F.col(f"onward.{c}"), F.col(c)).alias(c) for c in leads))
+
+
+def seed_links(docs: DataFrame) -> DataFrame:
+    """(doc, at, lead_doc, lead_at): where a seed repeats, and its first place in the smallest doc_id that has it."""
     prepare_workers(docs.sparkSession)
 
     def found(batches):
@@ -71,8 +90,46 @@ def seed_matches(docs: DataFrame) -> DataFrame:
                 yield leader_rows(np.concatenate(hashes), owner, {"doc": owner, "at": np.concatenate(places)})
 
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    members = rows.mapInArrow(found, member_schema(["doc", "at"]))
-    return link_to_leaders(members, ["doc", "at"], F.col("doc")).where("doc <> lead_doc")
+    return first_occurrences(rows.mapInArrow(found, member_schema(["doc", "at"])), ["doc", "at"], "seed-links")
+
+
+def pair_links(links: DataFrame) -> DataFrame:
+    """(doc, at, lead_doc, lead_at): matches through pairs of seeds that lead to different documents or places.
+
+    A seed's first place names it, so a pair is named by two places, and whether its
+    seeds stand together in one leading document is the same for all who have the pair.
+    """
+
+    def paired(batches):
+        for table, offsets in sorted_groups(batches, "doc"):
+            doc, at, lead_doc, lead_at = (table.column(c).to_numpy() for c in ("doc", "at", "lead_doc", "lead_at"))
+            group = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+            place = (group << 32) + at
+            far = np.searchsorted(place, place + REACH)
+            near = np.flatnonzero(far < len(place))
+            near = near[group[far[near]] == group[near]]
+            far = far[near]
+            apart = lead_at[far] - lead_at[near]
+            near, far = (x[(lead_doc[near] != lead_doc[far]) | (apart <= 0) | (apart > 4 * REACH)] for x in (near, far))
+            if len(near):
+                name = np.zeros(len(near), np.uint64)
+                for part in (lead_doc[near], lead_at[near], lead_doc[far], lead_at[far]):
+                    name = (name ^ part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                    name ^= name >> np.uint64(29)
+                yield leader_rows(name, doc[near], {"doc": doc[near], "at": at[near], "far": at[far]})
+
+    first_places = links.select(F.col("lead_doc").alias("doc"), F.col("lead_at").alias("at"), "lead_doc", "lead_at").distinct()
+    by_doc = links.union(first_places).repartition("doc").sortWithinPartitions("doc", "at")
+    payload = ["doc", "at", "far"]
+    found = first_occurrences(by_doc.mapInArrow(paired, member_schema(payload)), payload, "pair-links")
+    both = F.explode(F.array(F.struct("at", "lead_at"), F.struct(F.col("far").alias("at"), F.col("lead_far").alias("lead_at"))))
+    return found.select("doc", "lead_doc", both.alias("match")).select("doc", "match.at", "lead_doc", "match.lead_at")
+
+
+def seed_matches(docs: DataFrame) -> DataFrame:
+    """(doc, at, lead_doc, lead_at): word positions at which a document repeats a seed of a smaller doc_id."""
+    links = materialize(seed_links(docs), "seed-places")
+    return links.union(pair_links(links)).where("doc <> lead_doc")
 
 
 class HighestBefore:
@@ -101,7 +158,7 @@ def anchors(at: np.ndarray, lead_at: np.ndarray) -> np.ndarray:
     order = np.lexsort((at, at - lead_at))
     x, y = at[order], lead_at[order]
     diagonal = x - y
-    new = np.r_[True, (diagonal[1:] != diagonal[:-1]) | (x[1:] - x[:-1] > SEED_WORDS + WINDOW)]
+    new = np.r_[True, (diagonal[1:] != diagonal[:-1]) | (x[1:] - x[:-1] > MERGE_WORDS)]
     starts = np.flatnonzero(new)
     merged = np.stack([x[starts], y[starts], x[np.r_[starts[1:], len(x)] - 1]], axis=1)
     return merged[np.lexsort((merged[:, 1], merged[:, 0]))]
@@ -158,33 +215,50 @@ def chained_matches(matches: DataFrame) -> DataFrame:
         chain, "doc long, lead_doc long, start array<long>, lead_start array<long>, last array<long>")
 
 
-def _extension(equal: np.ndarray) -> int:
-    """How many words to add at an end: up to where agreements outweigh disagreements most."""
-    gain = np.cumsum(np.where(equal, 1, -2))
-    return int(gain.argmax()) + 1 if len(gain) and gain.max() > 0 else 0
+def agreeing_words(words: list[str], lead: list[str], runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the words that agree along a chain of anchors and on the diagonals beyond its ends."""
+    a, b = np.array(words, object), np.array(lead, object)
+    own, other = [], []
 
+    def diagonal(x: int, y: int, count: int) -> None:
+        same = np.flatnonzero(a[x:x + count] == b[y:y + count])
+        own.append(same + x), other.append(same + y)
 
-def align(words: list[str], lead: list[str], runs: np.ndarray) -> tuple[int, int, int, int, float]:
-    """(start, end, lead_start, lead_end, identity) of the passage around a chain of anchors."""
-    a, b = np.array(words, object), np.array(lead, object)
     x, y = int(runs[0, 0]), int(runs[0, 1])
-    back = min(x, y)
-    before = _extension((a[x - back:x] == b[y - back:y])[::-1])
-    start, lead_start, same = x - before, y - before, int((a[x - before:x] == b[y - before:y]).sum())
-    for i, (first, lead_first, last) in enumerate(runs.tolist()):
-        if first > x or lead_first > y:
+    diagonal(x - min(x, y), y - min(x, y), min(x, y))
+    for first, lead_first, last in runs.tolist():
+        if first > x and lead_first > y:
             gap = SequenceMatcher(None, words[x:first], lead[y:lead_first], autojunk=False)
-            same += sum(block.size for block in gap.get_matching_blocks())
+            for block in gap.get_matching_blocks():
+                own.append(np.arange(block.size) + x + block.a), other.append(np.arange(block.size) + y + block.b)
         skip = max(0, x - first, y - lead_first)  # words that the anchor before has covered
-        end, lead_end = last + SEED_WORDS, lead_first + last - first + SEED_WORDS
-        if end > first + skip:
-            same += int((a[first + skip:end] == b[lead_first + skip:lead_end]).sum())
-            x, y = end, lead_end
-    ahead = min(len(a) - x, len(b) - y)
-    after = _extension(a[x:x + ahead] == b[y:y + ahead])
-    same += int((a[x:x + after] == b[y:y + after]).sum())
-    end, lead_end = x + after, y + after
-    return start, end, lead_start, lead_end, same / max(end - start, lead_end - lead_start)
+        count = last + SEED_WORDS - first - skip
+        if count > 0:
+            diagonal(first + skip, lead_first + skip, count)
+            x, y = first + skip + count, lead_first + skip + count
+    diagonal(x, y, min(len(a) - x, len(b) - y))
+    return np.concatenate(own), np.concatenate(other)
+
+
+def align(words: list[str], lead: list[str], runs: np.ndarray, min_words: int = MIN_WORDS,
+          min_identity: float = MIN_IDENTITY) -> tuple[int, int, int, int, float]:
+    """(start, end, lead_start, lead_end, identity) of the passage around a chain of anchors.
+
+    It is the stretch with the most agreeing words less a cost for each other word. The
+    low cost keeps edits near the ends; if too little agrees then, the cost at which
+    every stretch reaches ``min_identity`` is taken.
+    """
+    x, y = agreeing_words(words, lead, runs)
+    others = np.r_[0, np.maximum(np.diff(x), np.diff(y)) - 1].cumsum()
+    for cost in (2.0, min_identity / max(1 - min_identity, 1e-9)):
+        level = np.arange(len(x)) - cost * others
+        end = int((level - np.minimum.accumulate(level)).argmax())
+        start = int(level[:end + 1].argmin())
+        length = max(x[end] - x[start], y[end] - y[start]) + 1
+        identity = float((end - start + 1) / length)
+        if identity >= min_identity and x[end] - x[start] + 1 >= min_words:
+            break
+    return int(x[start]), int(x[end]) + 1, int(y[start]), int(y[end]) + 1, identity
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY) -> DataFrame:
@@ -204,9 +278,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     wanted = materialize(
         found.select("chain", F.lit(False).alias("lead"), F.col("doc").alias("wanted_doc"), first.alias("first"), last.alias("last"))
         .union(found.select("chain", F.lit(True), "lead_doc", lead_first, lead_last)), "wanted-passages")
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    cut = F.slice(words, (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
+    # Exploding the one list of words has each text split once, before the join, however many passages refer to it.
+    texts = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.explode(F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("words"))
+    cut = F.slice("words", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
     pieces = texts.join(small_side(wanted), F.col("doc_id") == F.col("wanted_doc")).select(
         "chain", "lead", "first", F.array_join(cut, " ").alias("piece"))
     sides = pieces.groupBy("chain").agg(
@@ -219,7 +294,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
         out = []
         for x, y, z, a, i, b, j in zip(start, lead_start, last, own["piece"], own["first"], other["piece"], other["first"]):
             runs = np.stack([np.asarray(x) - i, np.asarray(y) - j, np.asarray(z) - i], axis=1)
-            s, e, ls, le, identity = align(*(p.encode().lower().decode().split(" ") for p in (a, b)), runs)
+            s, e, ls, le, identity = align(*(p.encode().lower().decode().split(" ") for p in (a, b)), runs, min_words, min_identity)
             out.append((s + i, e + i, ls + j, le + j, identity))
         return pd.DataFrame(out, columns=["start", "end", "lead_start", "lead_end", "identity"])
 

@@ -56,6 +56,47 @@ def test_one_passage_in_very_many_documents(spark):
     assert all(r["lead_doc_id"] < r["doc_id"] and r["identity"] == 1 for r in result)
 
 
+def test_parts_that_stand_in_other_documents_too(spark):
+    draw = random.Random(35)
+    shared = words(draw, 60)
+    parts = {1: shared[:30], 2: shared[30:], 5: shared, 9: shared}
+    rows = [(i, " ".join(words(draw, 40) + part + words(draw, 40)), None) for i, part in parts.items()]
+    for pieces in (1, 4):  # all in one batch, and one document in each
+        result = found(passages.repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(pieces, "doc_id")))
+        assert set(result) == {(9, 5)}
+        assert (result[9, 5]["start_word"], result[9, 5]["end_word"]) == (40, 100)
+
+
+def test_partitioning_does_not_change_the_result(spark):
+    draw = random.Random(36)
+    stock = [words(draw, 25) for _ in range(12)]
+    rows = [(i, " ".join(itertools.chain(*draw.choices(stock, k=6))), None) for i in range(60)]
+    results = [sorted(map(tuple, passages.repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(n)).collect()))
+               for n in (1, 7)]
+    assert results[0] and results[0] == results[1]
+
+
+def test_passages_with_a_changed_word_every_few_words(spark):
+    draw = random.Random(37)
+    steps, rows = (6, 8, 10, 12, 15), []
+    for i in range(100 * len(steps)):
+        passage = words(draw, 100)
+        changed = list(passage)
+        for at in range(steps[i // 100] - 1, 100, steps[i // 100]):
+            changed[at] = "changed"
+        rows += [(2 * i, " ".join(words(draw, 30) + passage), None), (2 * i + 1, " ".join(changed + words(draw, 30)), None)]
+    result = found(passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)))
+    assert all(lead == doc - 1 for doc, lead in result)
+    for k, step in enumerate(steps):
+        assert sum((2 * i + 1, 2 * i) in result for i in range(100 * k, 100 * k + 100)) >= 90, step
+
+
+def test_a_stray_phrase_beside_a_passage_does_not_hide_it():
+    shared, phrase = [f"s{i}" for i in range(52)], [f"p{i}" for i in range(5)]
+    own, lead = shared + [f"a{i}" for i in range(18)] + phrase, shared + [f"b{i}" for i in range(18)] + phrase
+    assert passages.align(own, lead, np.array([(0, 0, 70)])) == (0, 52, 0, 52, 1.0)
+
+
 def best_chain(runs):
     """The highest score over all ordered subsets of anchors."""
     best = 0.0
