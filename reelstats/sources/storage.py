@@ -81,6 +81,19 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs.create(marker).close()
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write into ``folder`` has finished."""
+    fs, marker = _fs(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+    return fs.exists(marker)
+
+
+def remove_version(spark: SparkSession, folder: str) -> bool:
+    """Remove a version that the caller has made, its marker first; returns whether there was anything to remove."""
+    fs, marker = _fs(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.delete(marker, False)
+    return fs.delete(marker.getParent(), True)
+
+
 def new_version(path: str) -> str:
     """A fresh version folder of the output at ``path``, later than all before."""
     return f"{path.rstrip('/')}/{_new_version()}"
