@@ -19,9 +19,12 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or without a clear language; fill in missing language labels."""
-    found = language_id.predict_languages(docs).where(
+    # Other columns travel under names of their own, since the predictions add columns.
+    others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "lang")}
+    found = language_id.predict_languages(docs.withColumnsRenamed(others)).where(
         (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = found.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return found.select(*(F.col(others.get(c, c)).alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
