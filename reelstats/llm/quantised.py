@@ -5,9 +5,11 @@ iterative quantisation (alternately fixing the signs and solving for the rotatio
 that brings the projections closest to them), which spreads the variance evenly so
 that the binary codes are balanced. Every vector gets a code of up to 64 bits.
 
-Retrieval: the code is cut into ``TABLES`` substrings, one hash table each. Nearly
-equal vectors differ in few bits and so share at least one substring with high
-probability. Each pair found this way is ranked by the cosine of its original
+Retrieval: hash tables over substrings of the code. The more vectors there are, the
+longer the substrings, so that buckets grow in number and not in size; and the longer
+the substrings, the more tables, over further choices of bits. Their number is fitted
+to pairs made from the sample that are just similar enough: nearly all of these
+must share a substring. Each pair found this way is ranked by the cosine of its original
 vectors in double precision, and counted in the first table it shares only.
 
 Equal vectors are merged before and counted with their weight. Buckets beyond
@@ -27,7 +29,13 @@ from reelstats.llm.vectors import matrix, one_row_per_id, usable
 
 SAMPLE_VECTORS = 20_000
 ROUNDS = 50
-TABLES = 8
+MIN_TABLES = 8
+MAX_TABLES = 64
+MIN_TABLE_BITS = 8
+#: Substrings are long enough for this many vectors in a bucket on average.
+BUCKET_VECTORS = 32
+#: Share of the pairs made for fitting that may meet in no table.
+MISSED_PAIRS = 0.002
 MIN_COSINE = 0.98
 BLOCK_ROWS = 1024
 
@@ -55,13 +63,37 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def code_parts(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray, tables: int) -> np.ndarray:
-    """The substrings of each vector's code as whole numbers, one column per table."""
+def code_bits(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """The binary code of each vector, as a boolean matrix."""
     width = len(mean)
     vectors = np.pad(vectors, ((0, 0), (0, max(0, width - vectors.shape[1]))))[:, :width]
-    bits = (unit_rows(vectors) - mean) @ projection >= 0
-    edges = [round(bits.shape[1] * i / tables) for i in range(tables + 1)]
-    return np.stack([bits[:, a:b] @ (1 << np.arange(b - a)) for a, b in zip(edges, edges[1:])], axis=1).astype(np.int64)
+    return (unit_rows(vectors) - mean) @ projection >= 0
+
+
+def choose_tables(sample: np.ndarray, mean: np.ndarray, projection: np.ndarray, vectors: int,
+                  min_cosine: float = MIN_COSINE) -> list[np.ndarray]:
+    """The bits that each hash table looks at, for an index of ``vectors`` vectors; ``sample`` holds unit vectors."""
+    bits = projection.shape[1]
+    width = max(MIN_TABLE_BITS, int(np.ceil(np.log2(max(1, vectors / BUCKET_VECTORS)))))
+    width = min(width, max(1, bits // 2))
+    draw = np.random.default_rng(0)
+    aside = draw.normal(size=sample.shape)
+    aside = unit_rows(aside - (aside * sample).sum(axis=1, keepdims=True) * sample)
+    similar = min_cosine * sample + np.sqrt(1 - min_cosine ** 2) * aside
+    differ = code_bits(sample, mean, projection) != code_bits(similar, mean, projection)
+    missed, tables, order = np.ones(len(sample), bool), [], np.arange(bits)
+    while len(tables) < MIN_TABLES or (missed.mean() > MISSED_PAIRS and len(tables) < MAX_TABLES):
+        for at in range(0, bits - width + 1, width):
+            tables.append(order[at:at + width])
+            missed &= differ[:, tables[-1]].any(axis=1)
+        order = draw.permutation(bits)
+    return tables
+
+
+def code_parts(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """The substrings of each vector's code as whole numbers, one column per table."""
+    bits = code_bits(vectors, mean, projection)
+    return np.stack([bits[:, part] @ (1 << np.arange(len(part))) for part in tables], axis=1).astype(np.int64)
 
 
 def _components(linked: np.ndarray) -> np.ndarray:
@@ -75,7 +107,7 @@ def _components(linked: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def near_pairs(classes: DataFrame, tables: int = TABLES, min_cosine: float = MIN_COSINE) -> DataFrame:
+def near_pairs(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Per class and bucket with links: (class_id, reached, links); reached connects the linked classes.
 
     ``classes`` has class_id, label, embedding and copies, each label and vector once.
@@ -83,19 +115,22 @@ def near_pairs(classes: DataFrame, tables: int = TABLES, min_cosine: float = MIN
     """
     spark = classes.sparkSession
     prepare_workers(spark)
-    share = SAMPLE_VECTORS / max(1, classes.count())
+    size = classes.count()
+    share = SAMPLE_VECTORS / max(1, size)
     sampled = classes.where(F.pmod(F.xxhash64("class_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
     sample = sampled.select("embedding").toArrow()
     if not sample.num_rows:
         sample = classes.select("embedding").limit(SAMPLE_VECTORS).toArrow()
     if not sample.num_rows:
         return spark.createDataFrame([], "class_id long, reached long, links long")
-    mean, projection = learn_rotation(unit_rows(matrix(sample.column(0))))
+    units = unit_rows(matrix(sample.column(0)))
+    mean, projection = learn_rotation(units)
+    tables = choose_tables(units, mean, projection, size, min_cosine)
 
     def encode(batches):
         for batch in batches:
             parts = code_parts(matrix(batch.column(batch.schema.get_field_index("embedding"))), mean, projection, tables)
-            column = pa.ListArray.from_arrays(pa.array(np.arange(len(parts) + 1) * tables, pa.int32()), pa.array(parts.ravel()))
+            column = pa.ListArray.from_arrays(pa.array(np.arange(len(parts) + 1) * len(tables), pa.int32()), pa.array(parts.ravel()))
             yield batch.append_column("code", column)
 
     fields = "class_id long, label int, embedding array<{}>, copies long, code array<long>".format(
@@ -136,7 +171,7 @@ def near_pairs(classes: DataFrame, tables: int = TABLES, min_cosine: float = MIN
     return grouped.mapInArrow(link, "class_id long, reached long, links long")
 
 
-def near_duplicates(vectors: DataFrame, tables: int = TABLES, min_cosine: float = MIN_COSINE) -> DataFrame:
+def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """(vec_id, n_links, component_id, kept), one row per vec_id of ``vectors`` (vec_id, embedding, label).
 
     Vectors of one label are linked when their cosine is at least ``min_cosine``;
@@ -153,7 +188,7 @@ def near_duplicates(vectors: DataFrame, tables: int = TABLES, min_cosine: float
     classes = materialize(
         members.groupBy(*same).agg(F.min("vec_id").alias("class_id"), F.min("embedding").alias("embedding"),
                                    F.count(F.lit(1)).alias("copies")), "vector-classes")
-    pairs = materialize(near_pairs(classes, tables, min_cosine), "vector-links")
+    pairs = materialize(near_pairs(classes, min_cosine), "vector-links")
     parts = connected_components(pairs, "class_id", "reached")
     counts = pairs.groupBy("class_id").agg(F.sum("links").alias("links"))
     results = materialize(

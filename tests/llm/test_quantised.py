@@ -60,3 +60,17 @@ def test_codes_are_balanced():
     mean, projection = quantised.learn_rotation(sample)
     ones = ((sample - mean) @ projection >= 0).mean(axis=0)
     assert ones.min() > 0.3 and ones.max() < 0.7
+
+
+def test_share_of_compared_pairs_falls_as_the_table_grows():
+    vectors = quantised.unit_rows(clusters(44, 3000, 1, 0).astype(float))
+    mean, projection = quantised.learn_rotation(vectors)
+    near = quantised.unit_rows(vectors + 0.19 / 48 ** 0.5 * np.random.default_rng(45).normal(size=vectors.shape))
+    assert 0.98 <= (vectors * near).sum(axis=1).mean() < 0.985
+    shares = []
+    for size in (10_000, 1_000_000, 100_000_000):
+        tables = quantised.choose_tables(vectors, mean, projection, size)
+        codes, others = (quantised.code_parts(v, mean, projection, tables) for v in (vectors, near))
+        assert (codes == others).any(axis=1).mean() >= 0.97
+        shares.append(sum((np.unique(column, return_counts=True)[1].astype(float) ** 2).sum() - len(column) for column in codes.T))
+    assert shares[0] > 10 * shares[1] > 100 * shares[2]
