@@ -105,7 +105,12 @@ def build_model(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
             context = context * width + s[:, position]
         known, at = np.unique(context, return_inverse=True)
         if order == ORDER and len(known) > max_contexts:
-            frequent = np.argsort(-np.bincount(at, n), kind="stable")[:max_contexts]
+            # By the largest share that a context has in any language, so that those with few texts keep theirs.
+            share = np.zeros(len(known))
+            for one in range(len(languages)):
+                own = lang == one
+                np.maximum(share, np.bincount(at[own], n[own], len(known)) / max(n[own].sum(), 1), out=share)
+            frequent = np.argsort(-share, kind="stable")[:max_contexts]
             known = np.sort(known[frequent])
         at = np.searchsorted(known, context).clip(max=len(known) - 1)
         used = known[at] == context

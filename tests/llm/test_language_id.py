@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -84,3 +85,18 @@ def test_odd_rows_and_empty_tables(spark, docs):
     assert language_id.predict_languages(empty).count() == 0
     unlabelled = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit(None).cast("string"))
     assert {r["lang_pred"] for r in language_id.predict_languages(unlabelled).collect()} == {"und"}
+
+
+def test_a_language_with_few_texts_keeps_its_contexts():
+    draw = random.Random(51)
+    texts = {"large": "".join(draw.choices("abcdefgh", k=60_000)).encode(), "small": b"xyz" * 20}
+    runs = Counter((i, int.from_bytes(text[at:at + 4], "big")) for i, text in enumerate(texts.values()) for at in range(len(text) - 3))
+    lang, gram = np.array(list(runs)).T
+    model = language_id.build_model(list(texts), lang, gram, np.array(list(runs.values())), max_contexts=100)
+    width = model.width
+
+    def node(context):
+        a, b, c = model.symbols[np.frombuffer(context, np.uint8)].tolist()
+        return model.nodes[(a * width + b) * width + c]
+
+    assert node(b"xyz") != node(b"ayz") and node(b"yzx") != node(b"azx")
