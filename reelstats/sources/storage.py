@@ -4,8 +4,8 @@ A published output is a folder of versions. Each write goes to a fresh
 ``v-<utc time>-<random>`` sub-folder; Spark's output committer marks it with
 ``_SUCCESS`` only when every task has committed, and readers take the newest
 version that carries the marker. So a rerun replaces what readers see, a failed
-or stopped write is never visible, and no output is ever deleted: pruning old
-versions is left to the storage's retention policy.
+or stopped write is never visible, and publishing deletes nothing. Results whose
+old versions are to go are published through :mod:`reelstats.sources.versions`.
 
 Shared locations come from the session: ``reelstats.output.dir`` if set, else
 ``spark.checkpoint.dir``. Both must name storage every executor can reach.
