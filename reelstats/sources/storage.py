@@ -161,7 +161,7 @@ def publish_and_read(df: DataFrame, path: str, partition_by: list[str] | None =
 BATCH_PREFIX = "b-"
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> str:
+def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> str:
     """Write one stream batch's rows under ``path`` exactly once per batch id.
 
     Each attempt writes its own folder ``b-<batch id>-<random>``; when an attempt
@@ -175,7 +175,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> str:
     if found:
         return f"{path.rstrip('/')}/{found[0]}"
     target = f"{attempts}{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").parquet(target, partitionBy=partition_by)
     return target
 
 

@@ -11,7 +11,7 @@ import pytest
 from oracle import assert_matches_sql, data_dir
 from reelstats.plans import (
     activity, audience, audience_summary, catalog, charts, delivery_merge, duplicate_films, enriched, history, ingest, quality, rankings,
-    rating_features, reports, similarity, stats)
+    rating_features, reports, similarity, stats, text_export)
 
 CASES = {
     "film_release_years": (catalog.film_release_years, catalog.FILM_RELEASE_YEARS_SQL, False),
@@ -95,6 +95,7 @@ CASES.update({
     "merge_text_delivery": (delivery_merge.merge_text_delivery, delivery_merge.MERGE_TEXT_DELIVERY_SQL, False),
     "rating_validity_history": (history.rating_validity_history, history.RATING_VALIDITY_HISTORY_SQL, False),
     "rating_drift_per_viewer": (history.rating_drift_per_viewer, history.RATING_DRIFT_PER_VIEWER_SQL, False),
+    "export_text_files": (text_export.export_text_files, text_export.EXPORT_TEXT_FILES_SQL, False),
     "weekly_film_charts": (charts.weekly_film_charts, charts.WEEKLY_FILM_CHARTS_SQL, False),
     "rating_burst_alerts": (charts.rating_burst_alerts, charts.RATING_BURST_ALERTS_SQL, False),
     "rating_history_features": (rating_features.rating_history_features, rating_features.RATING_HISTORY_FEATURES_SQL, False),
