@@ -21,7 +21,7 @@ from reelstats.functions.columns import event_date
 from reelstats.plans.activity import timed
 from reelstats.sources import storage
 
-VIEWER_DAYS = "rating_date date, user_id bigint, view_count bigint, rating_count bigint, rating_sum double, event_month date"
+VIEWER_DAYS = "rating_date date, user_id bigint, view_count bigint, rating_count bigint, rating_sum double"
 TOTALS = ("rating_date date, view_count bigint, user_count bigint, rating_count bigint, rating_sum double, "
           "delivery_count bigint, last_delivery date")
 
@@ -46,11 +46,12 @@ class DailyTotals:
             F.count(F.lit(1)).alias("view_count"), F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum"))
         folder = storage.append_batch(
             counted.withColumn("event_month", F.trunc("rating_date", "month")), self.viewer_days, batch, ["event_month"])
-        months = [name.partition("=")[2] for name in storage.list_outputs(self.spark, folder)]
-        others = [path for other, path in storage.completed_batches(self.spark, self.viewer_days).items() if other != batch]
+        months = set(storage.list_outputs(self.spark, folder))
+        others = [f"{path}/{month}" for other, path in storage.completed_batches(self.spark, self.viewer_days).items()
+                  if other != batch for month in months.intersection(storage.list_outputs(self.spark, path))]
         delivered = self.spark.read.schema(VIEWER_DAYS).parquet(folder)
         if others:
-            seen = self.spark.read.schema(VIEWER_DAYS).parquet(*others).where(F.col("event_month").cast("string").isin(months))
+            seen = self.spark.read.schema(VIEWER_DAYS).parquet(*others)
             delivered = delivered.join(
                 seen.select("rating_date", "user_id", F.lit(1).alias("seen")).distinct(), ["rating_date", "user_id"], "left")
         else:

@@ -44,6 +44,9 @@ def test_late_rows_correct_past_days_only(spark, tmp_path, monkeypatch):
     assert not again.apply(february, second) and not again.apply(january, first)
     assert rows_of(again.table()) == [
         (dt.date(1970, 1, 1), 4, 2, 4, 11.0, 2, february), (dt.date(1970, 1, 2), 1, 1, 0, None, 1, january)]
+    assert again.apply(dt.date(2020, 3, 1), log.where("false"))
+    assert again.apply(dt.date(2020, 4, 1), log.where("user_id = 2"))
+    assert rows_of(again.table())[1] == (dt.date(1970, 1, 2), 2, 1, 0, None, 2, dt.date(2020, 4, 1))
     changed = spark.read.parquet(*(str(p) for p in (tmp_path / "totals" / "totals").glob(f"b-*{february.toordinal()}-*")))
     assert [r["rating_date"] for r in changed.collect()] == [dt.date(1970, 1, 1)]
 
