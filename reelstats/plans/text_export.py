@@ -7,6 +7,7 @@ left out and kept in the version's ``withheld`` table with the reason.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,19 +20,38 @@ from reelstats.sources.tables import Tables, tables
 TABLE_OF_KIND = {"ratings": "rating_log", "users": "viewers", "movies": "films", "occupations": "occupation_codes"}
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _written_out(text: Column) -> Column:
+    """The digits of a double that is written with an exponent or decimal places, such as ``1.5E-5``."""
+    parts = F.struct(
+        F.split_part(F.substring_index(text, "E", 1), F.lit("."), F.lit(1)).alias("whole"),
+        F.split_part(F.substring_index(text, "E", 1), F.lit("."), F.lit(2)).alias("places"),
+        F.coalesce(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0)).alias("exponent"))
+
+    def moved(p: Column) -> Column:
+        """The digits with the number of those before the point."""
+        return F.struct(F.concat(p["whole"], p["places"]).alias("digits"), (F.length(p["whole"]) + p["exponent"]).alias("point"))
+
+    def joined(p: Column) -> Column:
+        digits, point = p["digits"], p["point"]
+        before = F.when(point <= 0, "0").otherwise(F.rpad(F.substr(digits, F.lit(1), point), point, F.lit("0")))
+        after = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substr(digits, point + 1))
+        return F.regexp_replace(F.concat(before, F.lit("."), after), "[.]?0*$", "")
+
+    return _with(_with(parts, moved), joined)
+
+
 def plain_number(number: "str | Column") -> Column:
     """A finite double in decimal digits, without exponent and superfluous zeros: ``4``, ``3.5``, ``0.00001``."""
     number = F.col(number) if isinstance(number, str) else number
-    text = F.abs(number).cast("string")
-    mantissa = F.substring_index(text, "E", 1)
-    exponent = F.coalesce(F.regexp_extract(text, "E(.+)", 1).try_cast("int"), F.lit(0))
-    whole = F.substring_index(mantissa, ".", 1)
-    digits = F.concat(whole, F.substring_index(mantissa, ".", -1))
-    point = F.length(whole) + exponent
-    before = F.when(point <= 0, "0").otherwise(F.rpad(F.substr(digits, F.lit(1), point), point, F.lit("0")))
-    after = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substr(digits, point + 1))
-    after = F.regexp_replace(after, "0+$", "")
-    return F.concat(F.when(number < 0, "-").otherwise(""), before, F.when(after != "", F.concat(F.lit("."), after)).otherwise(""))
+    whole = F.abs(number) < 1e15
+    digits = F.when(whole & (number % 1 == 0), F.abs(number).cast("bigint").cast("string")).otherwise(
+        _written_out(F.abs(number).cast("string")))
+    return F.concat(F.when(number < 0, "-").otherwise(""), digits)
 
 
 def text_lines(table: DataFrame, kind: str) -> DataFrame:
@@ -43,7 +63,9 @@ def text_lines(table: DataFrame, kind: str) -> DataFrame:
             finite = finite & F.coalesce(F.abs(name) < float("inf"), F.col(name).isNull())  # NaN is above infinity
             text = plain_number(name)
         fields.append(F.coalesce(text, F.lit("")))
-    rows = table.select(F.array(*fields).alias("fields"), finite.alias("finite")).withColumn("line", F.array_join("fields", "::"))
+    # As a generated row, the fields are computed once and not again for every condition on the line.
+    rows = table.select(F.inline(F.array(F.struct(F.array(*fields).alias("fields"), finite.alias("finite"))))).withColumn(
+        "line", F.array_join("fields", "::"))
     reason = F.when(~F.col("finite"), "not_finite").when(F.col("line").rlike("[\n\r]"), "line_break").when(
         F.split("line", "::", -1) != F.col("fields"), "separator")
     return rows.select("line", reason.alias("reason"))

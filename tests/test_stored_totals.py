@@ -108,3 +108,11 @@ def test_exported_files_read_back(spark, tmp_path):
     written = sum(spark.read.option("lineSep", "\n").text(f"{version}/{kind}").count() for kind in ("ratings", "users", "movies", "occupations"))
     assert written + withheld_rows(spark, version).count() == sum(
         x.count() for x in (t.ratings, t.viewers, t.films, t.occupations))
+
+
+def test_a_number_is_formatted_once_per_line(spark):
+    ratings = spark.createDataFrame([(1, 2, 3.5, 4)], "user_id long, movie_id long, rating double, rating_ts long")
+    lines = text_lines(ratings, "ratings").where("reason is null").select("line")
+    assert [r.line for r in lines.collect()] == ["1::2::3.5::4"]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("abs(rating") < 12
