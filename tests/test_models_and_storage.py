@@ -145,3 +145,12 @@ def test_command_line_writes_a_version(spark, tmp_path):
     assert main(["rankings.top_movies_by_views", data_dir("sf0.01"), "--out", target, "--param", "n=3"]) == 0
     active = spark.getActiveSession() or spark
     assert active.read.parquet(storage.latest_version(active, target)).count() == 3
+
+
+def test_neighbours_are_lent_without_a_shuffle(spark):
+    rated = spark.createDataFrame([(1, 10, True), (1, 11, False), (2, 11, True)], "user_id long, movie_id long, high boolean")
+    near = [(10, 11, 0.9, 0.0), (10, 12, 0.5, 0.1), (11, 12, 0.4, 0.1), (11, 10, 0.9, 0.2)]
+    scores = models.neighbour_scores(rated, spark.createDataFrame(near, "seed long, movie_id long, similarity double, popularity double"))
+    assert {(r.user_id, r.movie_id): round(r.score, 6) for r in scores.collect()} == {(1, 12): 0.6, (2, 12): 0.5, (2, 10): 1.1}
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2 * plan.count("== Final Plan ==") + 1
