@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import distinct_genres, genre_tokens, release_year
 from reelstats.operators.ranking import top_k_per_group
-from reelstats.operators.relations import mean, per_movie_counts, viewer_attributes, viewers_with_occupation
+from reelstats.operators.relations import join_checked, mean, per_movie_counts, viewer_attributes, viewers_with_occupation
 from reelstats.plans.audience import AGE_BAND_SQL
 from reelstats.sources.tables import Tables, tables
 
@@ -216,21 +216,16 @@ GENRE_VIEWS_BY_AGE_BAND_SQL = _segment_genre_sql(f"CAST({AGE_BAND_SQL.replace('a
 def occupation_genre_views(ratings: DataFrame, viewers: DataFrame, films: DataFrame, occupations: DataFrame) -> DataFrame:
     """Views per (occupation name, genre token): one per (row, listed token), repeats kept.
 
-    The log is reduced per (occupation name, film) before the film join and the
-    explode, so the explode works on aggregated rows.
+    The log is reduced per (occupation name, list of genres) before the explode. There
+    are few such lists however many films there are, so the counts stay small in memory.
     """
     named = viewers_with_occupation(viewers.select("user_id", "occupation_id"), occupations).select(
         "user_id", "occupation_name"
     )
-    per_film = (
-        ratings.select("user_id", "movie_id")
-        .join(named, "user_id", "inner")
-        .groupBy("occupation_name", "movie_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    rows = join_checked(ratings.select("user_id", "movie_id"), films.select("movie_id", "genres"), "movie_id", "inner")
+    per_list = join_checked(rows, named, "user_id", "inner").groupBy("occupation_name", "genres").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_film.join(films.select("movie_id", "genres"), "movie_id", "inner")
-        .select("occupation_name", "n", F.explode(genre_tokens("genres")).alias("genre"))
+        per_list.select("occupation_name", "n", F.explode(genre_tokens("genres")).alias("genre"))
         .groupBy("occupation_name", "genre")
         .agg(F.sum("n").alias("view_count"))
     )
