@@ -17,6 +17,8 @@ from reelstats.operators.relations import join_checked, mean, per_movie_counts,
 from reelstats.plans.audience import AGE_BAND_SQL
 from reelstats.sources.tables import Tables, tables
 
+ROWS_PER_TASK = 1_000_000
+
 GENRES_SQL = "list_filter(string_split(genres, '|'), lambda x: x <> '')"
 YEAR_SQL = r"CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)$', 1), '') AS INTEGER)"
 
@@ -248,13 +250,19 @@ GENRE_VIEWS_PER_OCCUPATION_SQL = (
 
 
 def user_genre_views(ratings: DataFrame, films: DataFrame) -> DataFrame:
-    """Rows per (user_id, distinct genre) over catalogue films."""
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    """Rows per (user_id, distinct genre) over catalogue films.
+
+    A viewer's rows are brought together first, a bounded number of rows to a task, so
+    that no task has to hold the counts of more viewers than that, however long the log is.
+    """
+    rows = ratings.select("user_id", "movie_id")
+    by_user = rows.repartition(max(1, rows.count() // ROWS_PER_TASK), "user_id")
+    genres = films.select("movie_id", distinct_genres("genres").alias("genres"))
     return (
-        per_pair.join(films.select("movie_id", "genres"), "movie_id", "inner")
-        .select("user_id", "n", F.explode(distinct_genres("genres")).alias("genre"))
+        join_checked(by_user, genres, "movie_id", "inner")
+        .select("user_id", F.explode("genres").alias("genre"))
         .groupBy("user_id", "genre")
-        .agg(F.sum("n").alias("view_count"))
+        .agg(F.count(F.lit(1)).alias("view_count"))
     )
 
 

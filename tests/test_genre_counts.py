@@ -28,3 +28,14 @@ def test_occupations_are_not_counted_per_film(spark, small):
     views = stats.genre_views_per_occupation(spark, small)
     assert {tuple(r) for r in views.collect()} == {("artist", "Drama", 6), ("artist", "War", 6), ("writer", "Drama", 4), ("writer", "War", 4)}
     assert not re.search(r"Aggregate \[[^\]]*movie_id", plan_of(views))
+
+
+BY_VIEWER = {
+    "user_top_genre": stats.user_top_genre,
+}
+
+
+@pytest.mark.parametrize("name", BY_VIEWER)
+def test_viewers_are_spread_by_the_length_of_the_log(spark, small, monkeypatch, name):
+    monkeypatch.setattr(stats, "ROWS_PER_TASK", 2)
+    assert re.search(r"RepartitionByExpression \[user_id#\d+L?\], 5\b", plan_of(BY_VIEWER[name](spark, small)))
