@@ -32,6 +32,7 @@ def test_occupations_are_not_counted_per_film(spark, small):
 
 BY_VIEWER = {
     "user_top_genre": stats.user_top_genre,
+    "taste_vectors": lambda spark, t: models.genre_share_vectors(t.ratings, t.films)[0],
 }
 
 
