@@ -81,8 +81,7 @@ def genre_rating_stats(spark: SparkSession, source: "str | Tables") -> DataFrame
 
     Totals come from one aggregate row per film, multiplied by the film's few
     genres; a film with rows counts once per genre, so no distinct aggregate is
-    needed for films. Distinct viewers come from the (film, viewer) pairs of the
-    log, reduced to distinct (genre, viewer) pairs before counting.
+    needed for films. Distinct viewers are counted on one row per (genre, viewer).
     """
     t = tables(spark, source)
     film_genres = t.films.select("movie_id", F.explode(distinct_genres("genres")).alias("genre"))
@@ -97,13 +96,7 @@ def genre_rating_stats(spark: SparkSession, source: "str | Tables") -> DataFrame
             F.count(F.lit(1)).alias("movie_count"),
         )
     )
-    viewers = (
-        t.ratings.select("movie_id", "user_id").distinct()
-        .join(film_genres, "movie_id", "inner")
-        .select("genre", "user_id").distinct()
-        .groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("user_count"))
-    )
+    viewers = user_genre_views(t.ratings, t.films).groupBy("genre").agg(F.count("user_id").alias("user_count"))
     return totals.join(viewers, "genre", "inner").select(
         "genre", "view_count", "rating_count", "rating_sum", mean().alias("avg_rating"), "movie_count", "user_count"
     )
