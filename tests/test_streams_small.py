@@ -109,3 +109,13 @@ def test_running_totals_need_no_state_store(spark, tmp_path):
     for _ in range(2):
         assert [tuple(r) for r in rating_streams.stream_views_per_movie(spark, landing, out).collect()] == [(7, 2, 1, 4.0)]
     assert "state" not in storage.list_outputs(spark, f"{out}/_checkpoint")
+
+
+def test_genre_views_add_up_over_batches(spark, tmp_path):
+    landing, out = _land(spark, str(tmp_path / "in"), [[(1, 7, 4.0, 1, 1)], [(1, 7, None, 2, 2)]]), str(tmp_path / "out")
+    viewers = spark.createDataFrame([(1, 3)], "user_id long, occupation_id int")
+    films = spark.createDataFrame([(7, "War|War")], "movie_id long, genres string")
+    names = spark.createDataFrame([(3, "artist")], "occupation_id int, occupation_name string")
+    result = rating_streams.stream_genre_views_per_occupation(spark, landing, viewers, films, names, out)
+    assert [tuple(r) for r in result.collect()] == [("artist", "War", 4)]
+    assert "state" not in storage.list_outputs(spark, f"{out}/_checkpoint")
