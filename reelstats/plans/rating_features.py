@@ -3,7 +3,8 @@
 A running count along a film's or a viewer's rows would put all of them into one
 task. Here rows are counted per key and stretch of arrival time first. Running sums
 over the stretches give what came before each one, and only the rows inside one
-stretch are put in order.
+stretch are put in order. Stretches are long enough for most to hold several rows,
+since each of them is sent about as well.
 """
 
 from __future__ import annotations
@@ -14,20 +15,20 @@ from pyspark.sql import functions as F
 from reelstats.operators.relations import mean
 from reelstats.sources.tables import Tables, tables
 
-HOUR = 3_600_000_000  # microseconds
-DAY = 24 * HOUR
+STRETCH = 30 * 86_400_000_000  # microseconds
 
 
-def with_past(rows: DataFrame, key: str, prefix: str, stretch: int) -> DataFrame:
+def with_past(rows: DataFrame, log: DataFrame, key: str, prefix: str, stretch: int = STRETCH) -> DataFrame:
     """``rows`` with the number and the mean of the ratings of the same ``key`` that arrived earlier.
 
     ``rows`` has ``arrived`` in microseconds, and ``stretch`` is the length of time whose
     rows of one key are put in order together. Rows that arrived at the same instant
-    are not in each other's past.
+    are not in each other's past. ``log`` holds the same ratings; they are counted there,
+    so that whatever ``rows`` has gained before is not worked out twice.
     """
-    rows = rows.withColumn("stretch", F.floor(F.col("arrived") / stretch))
+    rows, log = (df.withColumn("stretch", F.floor(F.col("arrived") / stretch)) for df in (rows, log))
     earlier = Window.partitionBy(key).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = rows.groupBy(key, "stretch").agg(F.count("rating").alias("n"), F.sum("rating").alias("total")).select(
+    stretches = log.groupBy(key, "stretch").agg(F.count("rating").alias("n"), F.sum("rating").alias("total")).select(
         key, "stretch", F.sum("n").over(earlier).alias("n_before"), F.sum("total").over(earlier).alias("total_before"))
     inside = Window.partitionBy(key, "stretch").orderBy("arrived").rangeBetween(Window.unboundedPreceding, -1)
 
@@ -47,14 +48,17 @@ def rating_history_features(spark: SparkSession, source: "str | Tables") -> Data
     Rows without an arrival time have no past and are in nobody's past.
     """
     log = tables(spark, source).ratings
-    dated = log.where("received_at is not null").withColumn("arrived", F.unix_micros("received_at"))
-    first = dated.groupBy("user_id", "movie_id").agg(F.min("arrived").alias("first_arrived"))
-    known = with_past(with_past(dated, "movie_id", "film", HOUR), "user_id", "viewer", DAY).join(first, ["user_id", "movie_id"])
+    dated = log.where("received_at is not null").withColumn("arrived", F.unix_micros("received_at")).drop("received_at")
+    first = F.min("arrived").over(Window.partitionBy("user_id", "movie_id"))
+    known = dated.withColumn("rated_before", first < F.col("arrived"))
+    for key, prefix in (("movie_id", "film"), ("user_id", "viewer")):
+        known = with_past(known, dated, key, prefix)
+    known = known.withColumn("received_at", F.timestamp_micros("arrived"))
     columns = [*log.columns, "film_count", "film_avg", "viewer_count", "viewer_avg"]
     undated = log.where("received_at is null")
     for prefix in ("film", "viewer"):
         undated = undated.withColumn(f"{prefix}_count", F.lit(0).cast("bigint")).withColumn(f"{prefix}_avg", F.lit(None).cast("double"))
-    return known.select(*columns, (F.col("first_arrived") < F.col("arrived")).alias("rated_before")).unionByName(
+    return known.select(*columns, "rated_before").unionByName(
         undated.withColumn("rated_before", F.lit(False)))
 
 
