@@ -49,13 +49,13 @@ class DailyTotals:
         months = set(storage.list_outputs(self.spark, folder))
         others = [f"{path}/{month}" for other, path in storage.completed_batches(self.spark, self.viewer_days).items()
                   if other != batch for month in months.intersection(storage.list_outputs(self.spark, path))]
-        delivered = self.spark.read.schema(VIEWER_DAYS).parquet(folder)
+        delivered = self.spark.read.schema(VIEWER_DAYS).parquet(folder).withColumn("seen", F.lit(None).cast("int"))
         if others:
-            seen = self.spark.read.schema(VIEWER_DAYS).parquet(*others)
-            delivered = delivered.join(
-                seen.select("rating_date", "user_id", F.lit(1).alias("seen")).distinct(), ["rating_date", "user_id"], "left")
-        else:
-            delivered = delivered.withColumn("seen", F.lit(None).cast("int"))
+            # Grouped and not joined: earlier viewers would be broadcast, delivery after delivery.
+            seen = self.spark.read.schema(VIEWER_DAYS).parquet(*others).where("user_id is not null").select(
+                "rating_date", "user_id", F.lit(1).alias("seen"))
+            delivered = delivered.unionByName(seen, allowMissingColumns=True).groupBy("rating_date", "user_id").agg(
+                *(F.max(c).alias(c) for c in delivered.columns[2:])).where("view_count is not null")
         added = delivered.groupBy("rating_date").agg(
             F.sum("view_count").alias("view_count"), (F.count(F.lit(1)) - F.count("seen")).alias("user_count"),
             F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"),

@@ -12,6 +12,7 @@ from oracle import data_dir
 from reelstats.plans.daily_totals import DailyTotals
 from reelstats.plans.erasure import ErasableRatings
 from reelstats.plans.text_export import plain_number, text_lines, withheld_rows, write_text_files
+from reelstats.sources import storage
 from reelstats.sources.dat_text import parse_records
 from reelstats.sources.tables import Tables
 
@@ -116,3 +117,19 @@ def test_a_number_is_formatted_once_per_line(spark):
     assert [r.line for r in lines.collect()] == ["1::2::3.5::4"]
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("abs(rating") < 12
+
+
+def test_earlier_viewers_are_not_joined(spark, tmp_path, monkeypatch):
+    log = spark.createDataFrame([(1, 5, 4.0, 10, None), (None, 5, 4.0, 20, None), (2, 5, 1.0, 30, None)], RATINGS)
+    totals, plans, append = DailyTotals(spark, str(tmp_path / "totals")), [], storage.append_batch
+
+    def watched(df, path, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return append(df, path, *args)
+
+    monkeypatch.setattr(storage, "append_batch", watched)
+    for month in (1, 2, 3):
+        assert totals.apply(dt.date(2020, month, 1), log.where("user_id is null or user_id < 2") if month < 3 else log)
+    assert not any("LeftOuter" in plan for plan in plans)
+    # A row without a viewer counts as a new one in every delivery.
+    assert rows_of(totals.table()) == [(dt.date(1970, 1, 1), 7, 5, 7, 25.0, 3, dt.date(2020, 3, 1))]
