@@ -60,6 +60,13 @@ def mean(total: str = "rating_sum", count: str = "rating_count") -> F.Column:
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def sized(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small``, checkpointed, and broadcast in the joins that follow when it has at most ``max_rows`` rows."""
+    storage.checkpoint_root(small.sparkSession)
+    small = small.checkpoint()
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def join_checked(big: DataFrame, small: DataFrame, on, how: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
 
@@ -67,7 +74,4 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str, max_rows: int =
     computed once for both the size check and the join. Above the bound the join
     is an ordinary shuffle join.
     """
-    storage.checkpoint_root(small.sparkSession)
-    small = small.checkpoint()
-    side = F.broadcast(small) if small.count() <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(sized(small, max_rows), on, how)

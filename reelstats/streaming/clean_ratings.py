@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.functions.columns import arrival_date, is_valid_rating
+from reelstats.operators.relations import sized
 from reelstats.sources import storage
 from reelstats.streaming.rating_streams import finish, job_paths, rating_stream
 
@@ -51,6 +52,19 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
     return portions.withColumn("copy", F.explode(F.sequence(F.lit(1), left))).drop("portion", "copy", times)
 
 
+def with_known(rows: DataFrame, ids: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` left-joined to ``table`` on ``key``, with True in column ``name`` where it is found.
+
+    Most of the ``ids`` in the rows stand in the table exactly once. Only the others are
+    sent to every task, so a large table is not broadcast for every batch.
+    """
+    listed = table.groupBy(key).agg(F.count(F.lit(1)).alias("times")).hint("merge")
+    odd = sized(ids.select(key).distinct().join(listed, key, "left").select(key, F.coalesce("times", F.lit(0)).alias("times")).where("times <> 1"))
+    times = F.when(F.col(key).isNull(), 0).otherwise(F.coalesce("times", F.lit(1)))
+    found = rows.join(odd, key, "left").withColumn("times", times).withColumn(name, F.when(F.col("times") > 0, True))
+    return found.withColumn("times", F.explode(F.sequence(F.lit(1).cast("bigint"), F.greatest("times", F.lit(1))))).drop("times")
+
+
 class CleanRatings:
     """The clean table and the quarantine table below one folder."""
 
@@ -97,12 +111,16 @@ class CleanRatings:
         if batch_id in self.done():
             return
         attempt = F.lit(name := f"{batch_id:012d}-{uuid.uuid4().hex[:8]}").alias("attempt")
+        # Grouped with the clean rows and not joined to them: they would be broadcast, batch after batch.
+        arrived = batch.select(*COLUMNS, F.lit(1).alias("copy"), F.lit(None).cast("boolean").alias("stored"))
+        kept = self._clean_like(batch).select(*COLUMNS, F.lit(None).cast("int").alias("copy"), F.lit(True).alias("stored"))
+        judged = (
+            arrived.unionByName(kept).groupBy(COLUMNS).agg(F.count("copy").alias("copies"), F.max("stored").alias("stored"))
+            .where("copies > 0")
+        )
+        judged = with_known(with_known(judged, batch, viewers, "user_id", "known_user"), batch, films, "movie_id", "known_film")
         judged = (
-            batch.groupBy(COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .join(viewers.select("user_id", F.lit(True).alias("known_user")), "user_id", "left")
-            .join(films.select("movie_id", F.lit(True).alias("known_film")), "movie_id", "left")
-            .join(self._clean_like(batch).withColumn("stored", F.lit(True)), COLUMNS, "left")
-            .select(*COLUMNS, "copies", "stored", rejection(F.col("known_user"), F.col("known_film")).alias("reason"))
+            judged.select(*COLUMNS, "copies", "stored", rejection(F.col("known_user"), F.col("known_film")).alias("reason"))
             .persist()
         )
         new = F.col("reason").isNull() & F.col("stored").isNull()

@@ -6,7 +6,7 @@ import datetime as dt
 
 from reelstats import schemas
 from reelstats.sources import storage
-from reelstats.streaming import rating_streams
+from reelstats.streaming import clean_ratings, rating_streams
 
 T0 = 1_600_000_000
 HOUR = T0 - T0 % 3600
@@ -136,3 +136,16 @@ def test_genre_views_join_the_fixed_tables_once_per_run(spark, tmp_path, monkeyp
     later = f"{tmp_path}/in/more/" + landing.removeprefix(f"{tmp_path}/in").lstrip("/")
     result = rating_streams.stream_genre_views_per_occupation(spark, later, viewers, films, names, out)
     assert [tuple(r) for r in result.collect()] == [("artist", "War", 4)]
+
+
+def test_clean_rows_are_not_joined_to_a_batch(spark, tmp_path, monkeypatch):
+    landing = _land(spark, str(tmp_path / "in"), [[(1, 7, 4.0, 1, 1)], [(1, 7, 4.0, 1, 1), (1, 7, 4.0, 1, 1), (1, 7, 3.0, 2, 1)]])
+    viewers, films = spark.createDataFrame([(1,)], "user_id long"), spark.createDataFrame([(7,)], "movie_id long")
+    plans, repeated = [], clean_ratings.repeated
+    monkeypatch.setattr(clean_ratings, "repeated", lambda rows, times: plans.append(
+        rows._jdf.queryExecution().analyzed().toString()) or repeated(rows, times))
+    out = str(tmp_path / "out")
+    result = clean_ratings.clean_ratings_stream(spark, landing, viewers, films, out)
+    assert sorted(r.rating for r in result.collect()) == [3.0, 4.0]
+    assert [r.reason for r in clean_ratings.CleanRatings(spark, out).quarantine().collect()] == ["repeated_row"] * 2
+    assert [plan.count("Join LeftOuter") for plan in plans] == [2, 2]
