@@ -40,6 +40,16 @@ def test_prediction_beats_film_mean_on_held_out_pairs(spark, tables, tmp_path):
     assert again.count() == scores["n"]
 
 
+def test_predictions_do_not_read_the_log_again(spark, tmp_path):
+    films = [(m, f"Film {m} (2000)", "Drama") for m in range(12)]
+    rows = [(u, m, float(1 + (u + m) % 5), m, None) for u in range(10) for m in range(12) if (u + m) % 3]
+    spark.createDataFrame(films, schemas.TABLE_SCHEMAS["films"]).write.parquet(str(tmp_path / "films.parquet"))
+    spark.createDataFrame(rows, schemas.RATING_LOG).write.parquet(str(tmp_path / "rating_log.parquet"))
+    predictions = models.rating_prediction_model(spark, str(tmp_path), out_dir=str(tmp_path / "model"))
+    assert predictions.count() == 10
+    assert not [f for f in predictions.inputFiles() if "rating_log.parquet" in f]
+
+
 def test_test_pairs_are_never_trained_on(spark, tables):
     train, test = models.holdout_split(models.rating_pairs(tables.ratings, tables.films))
     assert train.join(test, ["user_id", "movie_id"]).count() == 0
