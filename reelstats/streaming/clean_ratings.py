@@ -114,23 +114,22 @@ class CleanRatings:
         # Grouped with the clean rows and not joined to them: they would be broadcast, batch after batch.
         arrived = batch.select(*COLUMNS, F.lit(1).alias("copy"), F.lit(None).cast("boolean").alias("stored"))
         kept = self._clean_like(batch).select(*COLUMNS, F.lit(None).cast("int").alias("copy"), F.lit(True).alias("stored"))
-        judged = (
+        # Kept for all that follows, so that the landed files are not read again for ids and for each table.
+        distinct = (
             arrived.unionByName(kept).groupBy(COLUMNS).agg(F.count("copy").alias("copies"), F.max("stored").alias("stored"))
-            .where("copies > 0")
-        )
-        judged = with_known(with_known(judged, batch, viewers, "user_id", "known_user"), batch, films, "movie_id", "known_film")
-        judged = (
-            judged.select(*COLUMNS, "copies", "stored", rejection(F.col("known_user"), F.col("known_film")).alias("reason"))
-            .persist()
+            .where("copies > 0").persist()
         )
+        judged = with_known(with_known(distinct, distinct, viewers, "user_id", "known_user"), distinct, films, "movie_id", "known_film")
+        judged = judged.select(*COLUMNS, "copies", "stored", rejection(F.col("known_user"), F.col("known_film")).alias("reason"))
         new = F.col("reason").isNull() & F.col("stored").isNull()
-        # Rebalancing gives each month few files, and a large month several.
-        (judged.where(new).select(*COLUMNS, arrival_month().alias("received_month"), attempt).hint("rebalance", "received_month")
-         .write.mode("append").partitionBy("received_month", "attempt").parquet(f"{self.folder}/clean"))
         others = judged.withColumn("copies", F.col("copies") - new.cast("int")).where("copies > 0")
         (repeated(others, "copies").select(*COLUMNS, F.coalesce("reason", F.lit(REPEATED)).alias("reason"), attempt)
          .write.mode("append").partitionBy("attempt").parquet(f"{self.folder}/quarantine"))
-        judged.unpersist()
+        # The clean table comes last: appending to it makes Spark drop what is kept of plans that read it.
+        # Rebalancing gives each month few files, and a large month several.
+        (judged.where(new).select(*COLUMNS, arrival_month().alias("received_month"), attempt).hint("rebalance", "received_month")
+         .write.mode("append").partitionBy("received_month", "attempt").parquet(f"{self.folder}/clean"))
+        distinct.unpersist()
         storage.mark_complete(self.spark, f"{self.folder}/done/{name}")
 
 

@@ -149,3 +149,23 @@ def test_clean_rows_are_not_joined_to_a_batch(spark, tmp_path, monkeypatch):
     assert sorted(r.rating for r in result.collect()) == [3.0, 4.0]
     assert [r.reason for r in clean_ratings.CleanRatings(spark, out).quarantine().collect()] == ["repeated_row"] * 2
     assert [plan.count("Join LeftOuter") for plan in plans] == [2, 2]
+
+
+def test_a_batch_is_read_for_its_time_span_and_once_for_its_rows(spark, tmp_path):
+    viewers, films = spark.createDataFrame([(1,)], "user_id long"), spark.createDataFrame([(7,)], "movie_id long")
+    store, reads = clean_ratings.CleanRatings(spark, str(tmp_path / "out")), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            reads.add(part.num_rows)
+            yield part
+
+    first = [(1, 7, 4.0, 1, _at(1)), (1, 7, 3.0, 2, _at(2))]
+    second = [(1, 7, 4.0, 1, _at(1)), (1, 7, 5.0, 3, _at(2)), (1, 7, 5.0, 3, _at(2)), (1, 7, None, 3, _at(1)), (2, 7, 4.0, 3, _at(1)), (1, 8, 4.0, None, _at(2))]
+    for batch_id, rows in enumerate((first, second)):
+        reads.value = 0
+        store.add(spark.createDataFrame(rows, schemas.RATING_LOG).mapInArrow(counted, schemas.RATING_LOG), batch_id, viewers, films)
+        assert reads.value == 2 * len(rows)
+    assert sorted(r.rating for r in store.clean().collect()) == [3.0, 4.0, 5.0]
+    assert sorted(r.reason for r in store.quarantine().collect()) == [
+        "null_rating", "null_rating_ts", "repeated_row", "repeated_row", "unknown_user"]
