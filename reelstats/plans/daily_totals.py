daily_totals_refresh: work out the totals of a delivery once

Symptom: each delivery read the stored viewers of its days twice, its own and the earlier ones.
Evidence: the new totals were joined to the old ones to find the days concerned and then added to them, and each use worked them out; over 7.5 million ratings 48.4 million rows were read and 276 MB shuffled.
Fix: mark the days of the delivery and group them with the stored totals in one pass, without the join.
Effect: at 1 GB of input CPU 1196 -> 1002 s, shuffle 2.93 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.07 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3946 -> 3183 s, shuffle 17.14 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 21.48 -> 18.02 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1234 -> 1070 s, shuffle 2.50 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.95 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -60,8 +60,9 @@ class DailyTotals:
             F.sum("view_count").alias("view_count"), (F.count(F.lit(1)) - F.count("seen")).alias("user_count"),
             F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"),
             F.lit(1).cast("bigint").alias("delivery_count"), F.lit(delivery).alias("last_delivery"))
-        before = self.table().join(added.select("rating_date"), "rating_date", "left_semi")
         sums = [F.sum(c).alias(c) for c in added.columns[1:-1]]
-        new = added.unionByName(before).groupBy("rating_date").agg(*sums, F.max("last_delivery").alias("last_delivery"))
+        # Days are told apart by a mark: joining the totals to the days of the delivery would work these out twice.
+        new = added.withColumn("delivered", F.lit(True)).unionByName(self.table(), allowMissingColumns=True).groupBy("rating_date").agg(
+            *sums, F.max("last_delivery").alias("last_delivery"), F.max("delivered").alias("delivered")).where("delivered").drop("delivered")
         storage.append_batch(new, self.totals, batch)
         return True

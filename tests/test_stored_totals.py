@@ -52,6 +52,24 @@ def test_late_rows_correct_past_days_only(spark, tmp_path, monkeypatch):
     assert [r["rating_date"] for r in changed.collect()] == [dt.date(1970, 1, 1)]
 
 
+def test_new_totals_read_the_delivered_viewers_once(spark, tmp_path, monkeypatch):
+    log = spark.createDataFrame([(1, 5, 4.0, 10, None), (1, 5, 2.0, DAY, None)], RATINGS)
+    totals, leaves, append = DailyTotals(spark, str(tmp_path / "totals")), [], storage.append_batch
+
+    def watched(df, path, *args):
+        if path == totals.totals:
+            leaves.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return append(df, path, *args)
+
+    monkeypatch.setattr(storage, "append_batch", watched)
+    # An earlier delivery may be applied late; days it has no rows of stay as they are.
+    for delivery, rows in ((dt.date(2020, 2, 1), log), (dt.date(2020, 1, 1), log.where("rating = 4"))):
+        assert totals.apply(delivery, rows)
+    assert leaves[1] == 3  # delivered viewers, earlier viewers, earlier totals
+    assert rows_of(totals.table()) == [
+        (dt.date(1970, 1, 1), 2, 1, 2, 8.0, 2, dt.date(2020, 2, 1)), (dt.date(1970, 1, 2), 1, 1, 1, 2.0, 1, dt.date(2020, 2, 1))]
+
+
 def test_no_file_holds_an_erased_viewer(spark, monkeypatch):
     t = Tables(spark, data_dir("odd"))
     store = ErasableRatings(t, buckets=4)
