@@ -19,7 +19,7 @@ STRETCH = 30 * 86_400_000_000  # microseconds
 
 
 def with_past(rows: DataFrame, log: DataFrame, key: str, prefix: str, stretch: int = STRETCH) -> DataFrame:
-    """``rows`` with the number and the mean of the ratings of the same ``key`` that arrived earlier.
+    """``rows`` with the number and the total of the ratings of the same ``key`` that arrived earlier.
 
     ``rows`` has ``arrived`` in microseconds, and ``stretch`` is the length of time whose
     rows of one key are put in order together. Rows that arrived at the same instant
@@ -35,10 +35,9 @@ def with_past(rows: DataFrame, log: DataFrame, key: str, prefix: str, stretch: i
     def both(before: str, here: F.Column) -> F.Column:
         return F.coalesce(F.col(before), F.lit(0)) + F.coalesce(here, F.lit(0))
 
-    counted = rows.join(stretches, [key, "stretch"]).select(
+    return rows.join(stretches, [key, "stretch"]).select(
         *(c for c in rows.columns if c != "stretch"), both("n_before", F.count("rating").over(inside)).alias(f"{prefix}_count"),
-        both("total_before", F.sum("rating").over(inside)).alias("past_total"))
-    return counted.withColumn(f"{prefix}_avg", mean("past_total", f"{prefix}_count")).drop("past_total")
+        both("total_before", F.sum("rating").over(inside)).alias(f"{prefix}_total"))
 
 
 def rating_history_features(spark: SparkSession, source: "str | Tables") -> DataFrame:
@@ -53,6 +52,9 @@ def rating_history_features(spark: SparkSession, source: "str | Tables") -> Data
     known = dated.withColumn("rated_before", first < F.col("arrived"))
     for key, prefix in (("movie_id", "film"), ("user_id", "viewer")):
         known = with_past(known, dated, key, prefix)
+    # Only now, since totals of stars take far less room in a shuffle than the many digits of a mean.
+    for prefix in ("film", "viewer"):
+        known = known.withColumn(f"{prefix}_avg", mean(f"{prefix}_total", f"{prefix}_count"))
     known = known.withColumn("received_at", F.timestamp_micros("arrived"))
     columns = [*log.columns, "film_count", "film_avg", "viewer_count", "viewer_avg"]
     undated = log.where("received_at is null")
